@@ -42,18 +42,19 @@ def range_segments(df: DataFrame, sort_cols: Sequence[str], partitions: int | No
     return df.repartitionByRange(n, *sort_cols).withColumn(seg_col, F.spark_partition_id())
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a staging table in the shared folder and read it back.
 
     Range partition bounds come from sampling, and two scans of one plan may
     sample differently; every consumer of a segmented frame must see the
-    same segment labels, so the labelled rows are checkpointed (which also
-    cuts the lineage a lost executor would otherwise replay).
+    same segment labels, so the labelled rows are written once.  The written
+    table also cuts the lineage that a lost executor would otherwise replay.
     """
-    from tickforge.session import ensure_checkpoint_dir
+    from tickforge.session import run_dir
 
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def late_ticks(ticks: DataFrame, lateness_us: int, partitions: int | None = None) -> DataFrame:

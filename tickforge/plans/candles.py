@@ -27,7 +27,7 @@ def write_candle_table(candle_rows: DataFrame, path: str) -> None:
     leaving a silent half-refresh behind.
     """
     (candle_rows.withColumn("candle_date", utc_date("day"))
-     .repartition("candle_date")
+     .hint("rebalance", "candle_date")
      .write.mode("overwrite").partitionBy("candle_date").parquet(path))
 
 

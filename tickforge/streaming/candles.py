@@ -60,12 +60,12 @@ def refresh_batch(batch: DataFrame, batch_id: int, candle_path: str, partial_pat
         days = [r[0] for r in partials.select("candle_date").distinct().collect()]
         if not days:
             return
-        (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (partials.hint("rebalance", "candle_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("candle_date", "batch_id").parquet(partial_path))
     finally:
         partials.unpersist()
     touched = spark.read.parquet(partial_path).where(F.col("candle_date").isin(days))
-    (merge_partials(touched, open_mode)
+    (merge_partials(touched, open_mode).hint("rebalance", "candle_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("candle_date").parquet(candle_path))
 

@@ -46,7 +46,7 @@ def dedupe_batch(batch: DataFrame, batch_id: int, path: str) -> None:
                    .join(F.broadcast(touched), list(PARTS), "left_semi"))
         rows = current.unionByName(fresh)
     merged = materialize(rows.groupBy(*TICK_COLUMNS, *PARTS).agg(F.min("id").alias("id")))
-    (merged.select("id", *TICK_COLUMNS, *PARTS)
+    (merged.select("id", *TICK_COLUMNS, *PARTS).hint("rebalance", *PARTS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTS).parquet(path))
 

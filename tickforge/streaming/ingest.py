@@ -30,9 +30,9 @@ from tickforge.sources.tables import path_exists, stream_table
 
 
 def _staged_rows(batch: DataFrame) -> DataFrame:
-    checked = ops.defect_reasons(ops.explode_tickers(batch))
-    with_id = checked.withColumn("id", ops.tick_id(F.col("response_id"), F.col("ticker_pos")))
-    return ops.flatten(with_id, keep=("poll_id", "response_id", "ticker_pos", "id", "reasons"))
+    elements = ops.explode_tickers(batch).withColumn(
+        "id", ops.tick_id(F.col("response_id"), F.col("ticker_pos")))
+    return ops.typed_with_reasons(elements, ("poll_id", "response_id", "ticker_pos", "id"))
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, base: str) -> None:
@@ -43,11 +43,14 @@ def ingest_batch(batch: DataFrame, batch_id: int, base: str) -> None:
     (statuses.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(status_path))
     staged = _staged_rows(batch).withColumn("batch_id", F.lit(batch_id))
-    polls = [r[0] for r in staged.select("poll_id").distinct().collect()]
-    if not polls:
+    if staged.isEmpty():
         return
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("poll_id", "batch_id").parquet(staged_path))
+    polls = [r[0] for r in spark.read.parquet(staged_path)
+             .where(F.col("batch_id") == batch_id).select("poll_id").distinct().collect()]
+    if not polls:
+        return
     seen = spark.read.parquet(staged_path).where(F.col("poll_id").isin(polls))
     verdict = seen.groupBy("poll_id").agg(
         F.max(F.size("reasons") > 0).alias("bad"))
