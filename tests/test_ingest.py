@@ -147,3 +147,17 @@ def test_history_load_round_trip(spark, scratch):
     assert again.count() == src.count() == first
     assert again.drop("event_date").exceptAll(src).count() == 0
     assert src.exceptAll(again.drop("event_date")).count() == 0
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("ticker_flatten", plan.TICKER_FLATTEN_SQL),
+    ("ingest_responses", plan.INGEST_RESPONSES_SQL),
+    ("ingest_row_mode", plan.INGEST_ROW_MODE_SQL),
+    ("ingest_reject_report", plan.INGEST_REJECT_REPORT_SQL),
+])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_matches_reference(spark, name, sql, sf):
+    from support import assert_same_rows, duck
+
+    d = sf_dir(sf)
+    assert assert_same_rows(getattr(plan, name)(spark, d), duck(d), sql) > 0

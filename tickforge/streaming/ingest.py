@@ -104,3 +104,14 @@ def run_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
                              max_files_per_trigger)
     start_ingest_stream(responses, base).awaitTermination()
     return read_ingested(spark, base)
+
+
+def _reference_sql() -> str:
+    from tickforge.plans.ingest import INGEST_RESPONSES_SQL
+
+    return INGEST_RESPONSES_SQL
+
+
+# Reference SQL (DuckDB): after the whole table has streamed through, the tick
+# table holds exactly the rows batch ingest accepts.
+INGEST_STREAM_SQL = _reference_sql()
