@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,7 +103,11 @@ def score_anomalies(ticks: DataFrame, cutoff=None) -> DataFrame:
     ``cutoff`` (a date) defaults to the seventh-last UTC date present.
     Returns ``id`` and ``score`` for every tick dated on or after the cutoff.
     """
-    feats = anomaly_features(ticks).withColumn("_date", utc_date("timestamp"))
+    from tickforge.operators.ordered import materialize
+
+    # Features feed the cutoff, the training set and the scored set: write once.
+    feats = materialize(anomaly_features(ticks).withColumn("_date", utc_date("timestamp")),
+                        "anomaly-features")
     if cutoff is None:
         dates = [r[0] for r in feats.select("_date").distinct().orderBy(F.desc("_date"))
                  .limit(7).collect()]
@@ -113,11 +117,12 @@ def score_anomalies(ticks: DataFrame, cutoff=None) -> DataFrame:
     train = (feats.where((F.col("_date") < F.lit(cutoff)) & F.col("is_anomaly").isNotNull())
              .withColumn("label", F.col("is_anomaly").cast("double")))
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
-                           regParam=0.001, elasticNetParam=0.0),
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30,
+                           regParam=0.001, elasticNetParam=0.0, standardization=True),
     ])
-    model = pipeline.fit(train)
+    # L-BFGS passes over the training rows once per iteration; keep them cached.
+    model = pipeline.fit(train.persist())
+    train.unpersist()
     scored = model.transform(feats.where(F.col("_date") >= F.lit(cutoff)))
     return scored.select("id", vector_to_array("probability")[1].alias("score"))
