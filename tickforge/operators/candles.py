@@ -37,8 +37,8 @@ def candles(ticks: DataFrame, keys: Sequence[str] = SERIES,
             open_mode: str = "min") -> DataFrame:
     """Candles per ``keys`` and grid bucket of ``timestamp``.
 
-    ``open_mode="min"`` makes the open the bucket's lowest price, as the
-    original candle view does; ``"first"`` takes the price of the earliest
+    ``open_mode="min"`` makes the open the bucket's lowest price, the candle
+    table's established definition; ``"first"`` takes the price of the earliest
     tick (ties to the lowest id), even when that price is NULL.  The close is
     the price of the latest tick (ties to the highest id), even when NULL.
     Buckets without ticks give no row; every stored row counts.

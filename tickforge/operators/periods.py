@@ -8,12 +8,12 @@ the group sums units and counts for both roles at once.  That is one scan and
 one shuffle, with partial aggregation before the shuffle, and the same
 expressions serve the single instant, the full history and the stream.
 
-Semantics kept from the original alert query:
+Semantics of the statistics:
 
 * only series with a tick in the current period give a row;
 * a baseline is missing when the previous period has no value of that
-  measure, or any series key is NULL (a NULL key never matched in the
-  original join); the change is then 0;
+  measure, or any series key is NULL (a NULL key never matches a baseline,
+  as in an equi-join of the two periods); the change is then 0;
 * the change is NULL when the current mean is NULL or the baseline is 0;
 * alerts are ``|change| >= threshold``, decided on exact integers.
 """

@@ -41,8 +41,8 @@ def ohlcv_materialize(spark: SparkSession, data_dir: str, out_path: str | None =
                       open_mode: str = "min") -> DataFrame:
     """Recompute the daily candle table over all ticks and return it in day order.
 
-    The open is the day's lowest price by default, as the original candle
-    view computes it; ``open_mode="first"`` gives the true open.
+    The open is the day's lowest price by default, the candle table's
+    established definition; ``open_mode="first"`` gives the true open.
     """
     path = out_path or run_dir(spark, "candles")
     write_candle_table(candles(read_ticks(spark, data_dir), open_mode=open_mode), path)

@@ -11,7 +11,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickforge.schema import TICK_COLUMNS
+from tickforge.schema import TICK_COLUMNS, TICK_FIELDS
+
+
+def tick_table_ddl(table: str) -> str:
+    """``CREATE TABLE IF NOT EXISTS`` for the relational tick table.
+
+    ``id`` is the unique key and ``base`` / ``target`` are NOT NULL, as the
+    store's constraints require; other types follow the column list.
+    """
+    cols = ["id BIGINT NOT NULL PRIMARY KEY", "response_id BIGINT", "ticker_pos INTEGER"]
+    for f in TICK_FIELDS:
+        if f.kind == "string":
+            sql = f"VARCHAR({f.max_chars})" if f.max_chars else "VARCHAR(32000)"
+        elif f.kind == "decimal":
+            sql = f"DECIMAL({f.precision},{f.scale})"
+        elif f.kind == "time":
+            sql = "TIMESTAMP"
+        else:
+            sql = "BOOLEAN"
+        cols.append(f"{f.name} {sql}{' NOT NULL' if f.required else ''}")
+    return f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(cols)})"
+
+
+def ensure_table(spark: SparkSession, url: str, table: str, props: dict) -> None:
+    """Create the relational tick table if it is absent (one statement from the driver)."""
+    jvm = spark.sparkContext._jvm
+    jprops = jvm.java.util.Properties()
+    for k, v in props.items():
+        jprops.setProperty(k, str(v))
+    conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
+    try:
+        stmt = conn.createStatement()
+        stmt.execute(tick_table_ddl(table))
+        stmt.close()
+    finally:
+        conn.close()
 
 
 def _reader(spark: SparkSession, url: str, props: dict):
