@@ -112,9 +112,9 @@ def alert_messages(spark: SparkSession, data_dir: str, as_of: dt.datetime | int
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).  Each is written the way the original alert query
-# is: a current and a previous aggregate joined on the series key, with
-# exact integer arithmetic for the changes and the threshold.
+# Reference SQL (DuckDB).  Each is written independently of the single-pass
+# Spark form: a current and a previous aggregate joined on the series key,
+# with exact integer arithmetic for the changes and the threshold.
 
 def _sides_sql(source: str, period_us: int, instant_sql: str | None) -> str:
     if instant_sql is None:
