@@ -89,6 +89,9 @@ def rsi_daily(candle_rows: DataFrame, periods: int = 14,
     The recurrence is sequential per series, so it runs in ``applyInPandas``
     over one series' candles (one row per day, a bounded group).
     """
+    from tickforge.session import ship_by_value
+
+    ship_by_value(__name__)
     rows = candle_rows.where(F.col("close_price").isNotNull()).select(
         *keys, "day", "close_price", _day_index().alias("_d"))
     schema = ", ".join([f"{k} string" for k in keys] + ["day timestamp", "rsi double"])

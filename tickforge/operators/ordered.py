@@ -174,6 +174,9 @@ def ewma_price(ticks: DataFrame, alpha: float = 0.1, keys: Sequence[str] = SERIE
 
     if not 0.0 < alpha <= 1.0:
         raise ValueError("alpha must lie in (0, 1]")
+    from tickforge.session import ship_by_value
+
+    ship_by_value(__name__)
     keys = list(keys)
     base = (ticks.where(F.col("last_price").isNotNull())
             .select("id", *keys, "timestamp", "last_price"))

@@ -30,9 +30,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tickforge/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``SparkContext.checkpoint`` write under the shared folder."""
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{base}/rdd")
-    return base
+def ship_by_value(module_name: str) -> None:
+    """Pickle ``module_name``'s functions by value for Python workers.
+
+    Pandas UDFs run on executors; with this, their code travels inside the
+    task, so executors need no installed copy of this package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules[module_name]
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass

@@ -92,6 +92,9 @@ def scan_ticker_api(spark: SparkSession, coins: list[str], poll_id: int,
                     url_template: str = DEFAULT_URL, timeout: float = 10.0,
                     retries: int = 2, backoff: float = 1.0) -> DataFrame:
     """Fetch every coin's endpoint in parallel; one row per fetch attempt."""
+    from tickforge.session import ship_by_value
+
+    ship_by_value(__name__)
     spark.dataSource.register(TickerApiSource)
     return (spark.read.format(FORMAT)
             .option("coins", ",".join(coins)).option("url_template", url_template)
