@@ -29,6 +29,7 @@ CASES = [
     (market.daily_close_change, market.DAILY_CLOSE_CHANGE_SQL),
     (market.daily_top_movers, market.DAILY_TOP_MOVERS_SQL),
     (market.close_moving_average, market.CLOSE_MOVING_AVERAGE_SQL),
+    (market.vwap_daily, market.VWAP_DAILY_SQL),
 ]
 
 

@@ -112,3 +112,17 @@ def active_series_daily(ticks: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("ticks"),
                  F.approx_count_distinct(F.struct(*SERIES), rsd).alias("series_approx"),
                  F.approx_count_distinct("market_identifier", rsd).alias("markets_approx")))
+
+
+def vwap_daily(ticks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Volume-weighted average price per series and UTC day.
+
+    Each priced tick with a positive volume weighs in with its reported
+    volume; repeated inserts count, as in the candle job.
+    """
+    p = F.col("last_price").cast("double")
+    v = F.col("volume").cast("double")
+    return (ticks.where(F.col("last_price").isNotNull() & (F.col("volume") > 0))
+            .groupBy(*keys, utc_date("timestamp").alias("day"))
+            .agg(F.count(F.lit(1)).alias("ticks"), F.sum(p * v).alias("_pv"), F.sum(v).alias("_v"))
+            .select(*keys, "day", "ticks", (F.col("_pv") / F.col("_v")).alias("vwap")))

@@ -67,6 +67,11 @@ def ewma_price(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> DataFr
     return ordered.ewma_price(read_ticks(spark, data_dir), alpha)
 
 
+def vwap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume-weighted average price per series and day."""
+    return market.vwap_daily(read_ticks(spark, data_dir))
+
+
 def _daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles(read_ticks(spark, data_dir))
 
@@ -191,3 +196,9 @@ SELECT base, target, market_name, day,
 FROM candles
 WINDOW w AS (PARTITION BY base, target, market_name ORDER BY d
              RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+
+# Volume-weighted average price per series and day.
+VWAP_DAILY_SQL = f"""
+SELECT base, target, market_name, {_DAY} AS day, count(*) AS ticks,
+       sum(CAST(last_price AS DOUBLE) * CAST(volume AS DOUBLE)) / sum(CAST(volume AS DOUBLE)) AS vwap
+FROM ticks WHERE last_price IS NOT NULL AND volume > 0 GROUP BY ALL"""
