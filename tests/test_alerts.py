@@ -144,3 +144,26 @@ def test_single_pass_plan_has_one_shuffle(spark):
     assert plan_str.count("Exchange") <= 1
     pushed = [line for line in text.splitlines() if "PushedFilters" in line]
     assert pushed and "GreaterThanOrEqual(timestamp" in pushed[0] and "LessThan(timestamp" in pushed[0]
+
+
+def test_join_form_equals_single_pass_on_fixture(spark):
+    ticks = make_ticks(spark, _fixture_rows())
+    a = periods.period_change(ticks, AS_OF, "5 minutes")
+    b = periods.period_change_by_join(ticks, AS_OF, "5 minutes")
+    assert a.count() == b.count() == 9
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("period", ["5 minutes", "1 hour", "1 day"])
+def test_join_form_equals_single_pass_on_data(spark, period):
+    from tickforge.functions.grid import period_micros
+    from tickforge.sources.tables import read_ticks
+
+    ticks = read_ticks(spark, sf_dir("sf0.01"))
+    p = period_micros(period)
+    instants = [r[0] for r in periods.period_change_history(ticks, period)
+                .select(F.unix_micros("as_of")).distinct().orderBy(F.rand(3)).limit(4).collect()]
+    for t in instants:
+        a = periods.period_change(ticks, t, period)
+        b = periods.period_change_by_join(ticks, t, period)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (period, t, p)

@@ -181,3 +181,39 @@ def alert_episodes(alerts: DataFrame, period="5 minutes",
                  F.count(F.lit(1)).cast("int").alias("periods"),
                  F.max(F.abs("percent_change")).alias("max_abs_change"))
             .drop("_island"))
+
+
+def period_sums(ticks: DataFrame, lo_us: int, hi_us: int,
+                keys: Sequence[str] = SERIES, suffix: str = "c") -> DataFrame:
+    """Unit sums and counts of price and volume per series over ``[lo, hi)``."""
+    ts = F.col("timestamp")
+    window = ticks.where((ts >= instant_literal(lo_us)) & (ts < instant_literal(hi_us)))
+    return window.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(f"_n_{suffix}"),
+        unit_sum(F.col("last_price"), PRICE_SCALE).alias(f"_s{suffix}_p"),
+        F.count("last_price").alias(f"_n{suffix}_p"),
+        unit_sum(F.col("volume"), VOLUME_SCALE).alias(f"_s{suffix}_v"),
+        F.count("volume").alias(f"_n{suffix}_v"))
+
+
+def period_change_by_join(ticks: DataFrame, as_of: dt.datetime | int, period="5 minutes",
+                          keys: Sequence[str] = SERIES, threshold=2) -> DataFrame:
+    """The same statistics as :func:`period_change`, as two aggregates and a join.
+
+    The current period's sums are left-joined to the previous period's on the
+    series key with plain equality, so a NULL key never finds a baseline.
+    Both sides are already aggregated (one row per series), so the join
+    moves only summaries.  Kept as the direct form of the definition.
+    """
+    p = period_micros(period)
+    t = as_of if isinstance(as_of, int) else to_micros(as_of)
+    cur = period_sums(ticks, t - p, t, keys, "c").alias("c")
+    prev = period_sums(ticks, t - 2 * p, t - p, keys, "p").alias("p")
+    cond = [F.col(f"c.{k}") == F.col(f"p.{k}") for k in keys]
+    joined = cur.join(prev, cond, "left").select(
+        *[F.col(f"c.{k}").alias(k) for k in keys],
+        F.col("_n_c").alias("_cur_ticks"),
+        *[F.col(f"_sc_{m}") for m in ("p", "v")], *[F.col(f"_nc_{m}") for m in ("p", "v")],
+        *[F.col(f"_sp_{m}") for m in ("p", "v")],
+        *[F.coalesce(F.col(f"_np_{m}"), F.lit(0)).alias(f"_np_{m}") for m in ("p", "v")])
+    return finish_stats(joined.withColumn("as_of", instant_literal(t)), keys, threshold)
