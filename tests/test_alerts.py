@@ -21,12 +21,19 @@ from tickforge.schema import TICK_SCHEMA
     ("alert_history", plan.ALERT_HISTORY_SQL),
     ("alert_counts_daily", plan.ALERT_COUNTS_DAILY_SQL),
     ("alert_episodes", plan.ALERT_EPISODES_SQL),
+    ("price_anomalies", plan.PRICE_ANOMALIES_SQL),
+    ("volume_anomalies", plan.VOLUME_ANOMALIES_SQL),
+    ("current_period_avg", plan.CURRENT_PERIOD_AVG_SQL),
+    ("previous_period_avg", plan.PREVIOUS_PERIOD_AVG_SQL),
+    ("period_join", plan.PERIOD_JOIN_SQL),
 ])
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
 def test_matches_reference(spark, name, sql, sf):
     d = sf_dir(sf)
     out = getattr(plan, name)(spark, d)
-    assert assert_same_rows(out, duck(d), sql) > 0
+    n = assert_same_rows(out, duck(d), sql)
+    # An alert filter at one instant may legitimately hold no row.
+    assert n > 0 or name in ("price_anomalies", "volume_anomalies")
 
 
 def make_ticks(spark, rows):

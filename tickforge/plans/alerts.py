@@ -95,6 +95,51 @@ def alert_episodes(spark: SparkSession, data_dir: str, period=FIVE_MINUTES,
     return periods.alert_episodes(alert_history(spark, data_dir, period, threshold), period)
 
 
+def price_anomalies(spark: SparkSession, data_dir: str, as_of: dt.datetime | int | None = None,
+                    period=FIVE_MINUTES, threshold=2) -> DataFrame:
+    """Statistics rows at ``as_of`` whose price moved by at least the threshold."""
+    return period_change(spark, data_dir, as_of, period, threshold).where(F.col("price_alert"))
+
+
+def volume_anomalies(spark: SparkSession, data_dir: str, as_of: dt.datetime | int | None = None,
+                     period=FIVE_MINUTES, threshold=2) -> DataFrame:
+    """Statistics rows at ``as_of`` whose volume moved by at least the threshold."""
+    return period_change(spark, data_dir, as_of, period, threshold).where(F.col("volume_alert"))
+
+
+def _period_means(spark, data_dir, as_of, period, back: int, suffix: str) -> DataFrame:
+    ticks = _stat_ticks(spark, data_dir)
+    t = _instant(ticks, as_of, period)
+    p = period_micros(period)
+    from tickforge.functions.grid import instant_literal
+
+    window = ticks.where((F.col("timestamp") >= instant_literal(t - (back + 1) * p))
+                         & (F.col("timestamp") < instant_literal(t - back * p)))
+    return (window.groupBy(*SERIES)
+            .agg(F.avg("volume").cast("double").alias(f"avg_volume{suffix}"),
+                 F.avg("last_price").cast("double").alias(f"avg_last_price{suffix}")))
+
+
+def current_period_avg(spark: SparkSession, data_dir: str, as_of: dt.datetime | int | None = None,
+                       period=FIVE_MINUTES) -> DataFrame:
+    """Mean volume and price per series over ``[as_of - P, as_of)``."""
+    return _period_means(spark, data_dir, as_of, period, 0, "")
+
+
+def previous_period_avg(spark: SparkSession, data_dir: str, as_of: dt.datetime | int | None = None,
+                        period=FIVE_MINUTES) -> DataFrame:
+    """Mean volume and price per series over ``[as_of - 2P, as_of - P)``."""
+    return _period_means(spark, data_dir, as_of, period, 1, "_prev")
+
+
+def period_join(spark: SparkSession, data_dir: str, as_of: dt.datetime | int | None = None,
+                period=FIVE_MINUTES, threshold=2) -> DataFrame:
+    """``period_change`` computed as two period aggregates and a left join on the series."""
+    ticks = _stat_ticks(spark, data_dir)
+    t = _instant(ticks, as_of, period)
+    return periods.period_change_by_join(ticks, t, period, threshold=threshold)
+
+
 def alert_messages(spark: SparkSession, data_dir: str, as_of: dt.datetime | int | None = None,
                    period=FIVE_MINUTES, prefix: str = DEFAULT_PREFIX,
                    out_path: str | None = None, brokers: str | None = None) -> DataFrame:
@@ -209,3 +254,24 @@ isl AS (SELECT *, epoch_us(as_of) // {_P5} - row_number() OVER (
 SELECT base, target, market_name, kind, min(as_of) AS first_as_of, max(as_of) AS last_as_of,
        CAST(count(*) AS INTEGER) AS periods, max(abs(percent_change)) AS max_abs_change
 FROM isl GROUP BY base, target, market_name, kind, island"""
+
+# Alert rows of the statistics at the latest grid instant.
+PRICE_ANOMALIES_SQL = PERIOD_CHANGE_SQL.replace("SELECT * FROM stats", "SELECT * FROM stats WHERE price_alert")
+VOLUME_ANOMALIES_SQL = PERIOD_CHANGE_SQL.replace("SELECT * FROM stats",
+                                                 "SELECT * FROM stats WHERE volume_alert")
+# The join form yields exactly the statistics of the single pass.
+PERIOD_JOIN_SQL = PERIOD_CHANGE_SQL
+
+
+def _means_sql(lo: int, hi: int, suffix: str) -> str:
+    return f"""WITH {_LATEST}
+SELECT base, target, market_name, CAST(avg(volume) AS DOUBLE) AS avg_volume{suffix},
+       CAST(avg(last_price) AS DOUBLE) AS avg_last_price{suffix}
+FROM ticks, params
+WHERE epoch_us("timestamp") >= params.t0 - {lo} AND epoch_us("timestamp") < params.t0 - {hi}
+GROUP BY ALL"""
+
+
+# Means over the current and the previous 5-minute period.
+CURRENT_PERIOD_AVG_SQL = _means_sql(_P5, 0, "")
+PREVIOUS_PERIOD_AVG_SQL = _means_sql(2 * _P5, _P5, "_prev")
