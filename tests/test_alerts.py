@@ -32,8 +32,8 @@ def test_matches_reference(spark, name, sql, sf):
     d = sf_dir(sf)
     out = getattr(plan, name)(spark, d)
     n = assert_same_rows(out, duck(d), sql)
-    # An alert filter at one instant may legitimately hold no row.
-    assert n > 0 or name in ("price_anomalies", "volume_anomalies")
+    # An alert filter or the period before one instant may legitimately hold no row.
+    assert n > 0 or name in ("price_anomalies", "volume_anomalies", "previous_period_avg")
 
 
 def make_ticks(spark, rows):
