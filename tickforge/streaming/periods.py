@@ -64,9 +64,9 @@ def run_period_change_stream(spark: SparkSession, data_dir: str, period="5 minut
 
 
 def read_stats_sink(spark: SparkSession, path: str) -> DataFrame:
-    cols = [*SERIES, "as_of", "avg_volume", "avg_last_price", "percent_change_volume",
-            "percent_change_last_price", "price_alert", "volume_alert"]
-    return spark.read.parquet(path).select(*cols)
+    from tickforge.operators.periods import STAT_COLUMNS
+
+    return spark.read.parquet(path).select(*SERIES, *STAT_COLUMNS)
 
 
 def start_alert_stream(ticks: DataFrame, out_path: str | None, checkpoint: str,
