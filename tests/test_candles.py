@@ -24,6 +24,7 @@ def test_materialize_matches_reference(spark, sf):
     ("ohlcv_dedupe", plan.OHLCV_DEDUPE_SQL),
     ("ohlcv_hourly", plan.OHLCV_HOURLY_SQL),
     ("ohlcv_pair_all_markets", plan.OHLCV_PAIR_SQL),
+    ("candle_usd_daily", plan.CANDLE_USD_DAILY_SQL),
 ])
 def test_variants_match_reference(spark, name, sql):
     d = sf_dir("sf0.01")

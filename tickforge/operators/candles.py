@@ -34,26 +34,28 @@ def order_key(ts: str = "timestamp", id_col: str = "id") -> Column:
 
 def candles(ticks: DataFrame, keys: Sequence[str] = SERIES,
             bucket_us: int = MICROS_PER_DAY, bucket_col: str = "day",
-            open_mode: str = "min") -> DataFrame:
+            open_mode: str = "min", price: str = "last_price",
+            volume: str = "volume") -> DataFrame:
     """Candles per ``keys`` and grid bucket of ``timestamp``.
 
     ``open_mode="min"`` makes the open the bucket's lowest price, the candle
     table's established definition; ``"first"`` takes the price of the earliest
     tick (ties to the lowest id), even when that price is NULL.  The close is
     the price of the latest tick (ties to the highest id), even when NULL.
-    Buckets without ticks give no row; every stored row counts.
+    Buckets without ticks give no row; every stored row counts.  ``price``
+    and ``volume`` name the columns to summarize.
     """
     if open_mode not in ("min", "first"):
         raise ValueError("open_mode is 'min' or 'first'")
     key = order_key()
     aggs = [
-        F.max("last_price").alias("high_price"),
-        F.min("last_price").alias("low_price"),
-        F.max_by("last_price", key).alias("close_price"),
-        F.sum("volume").alias("total_volume"),
+        F.max(price).alias("high_price"),
+        F.min(price).alias("low_price"),
+        F.max_by(price, key).alias("close_price"),
+        F.sum(volume).alias("total_volume"),
     ]
     if open_mode == "first":
-        aggs.append(F.min_by("last_price", key).alias("open_price"))
+        aggs.append(F.min_by(price, key).alias("open_price"))
     out = (ticks
            .groupBy(*keys, bucket_start("timestamp", bucket_us).alias(bucket_col))
            .agg(*aggs))

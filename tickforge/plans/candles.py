@@ -70,16 +70,27 @@ def ohlcv_pair_all_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles(read_ticks(spark, data_dir), keys=("base", "target"))
 
 
-def _candle_sql(keys: str, bucket_us: int, bucket: str, open_expr: str, source: str) -> str:
+def candle_usd_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily USD candles per coin across all its markets and quote currencies.
+
+    Prices are ``converted_last_usd`` and volumes ``converted_volume_usd``;
+    the open is the day's first USD price.
+    """
+    return candles(read_ticks(spark, data_dir), keys=("coin_id",), open_mode="first",
+                   price="converted_last_usd", volume="converted_volume_usd")
+
+
+def _candle_sql(keys: str, bucket_us: int, bucket: str, open_expr: str, source: str,
+                price: str = "last_price", volume: str = "volume") -> str:
     return f"""
 SELECT {keys},
   TIMESTAMPTZ '1970-01-01 00:00:00+00'
     + to_microseconds(epoch_us("timestamp") - epoch_us("timestamp") % {bucket_us}) AS {bucket},
   CAST({open_expr} AS DECIMAL(20,8)) AS open_price,
-  CAST(MAX(last_price) AS DECIMAL(20,8)) AS high_price,
-  CAST(MIN(last_price) AS DECIMAL(20,8)) AS low_price,
-  CAST((ARRAY_AGG(last_price ORDER BY "timestamp" DESC, id DESC))[1] AS DECIMAL(20,8)) AS close_price,
-  CAST(SUM(volume) AS DECIMAL(38,8)) AS total_volume
+  CAST(MAX({price}) AS DECIMAL(20,8)) AS high_price,
+  CAST(MIN({price}) AS DECIMAL(20,8)) AS low_price,
+  CAST((ARRAY_AGG({price} ORDER BY "timestamp" DESC, id DESC))[1] AS DECIMAL(20,8)) AS close_price,
+  CAST(SUM({volume}) AS DECIMAL(38,8)) AS total_volume
 FROM {source}
 GROUP BY ALL
 """
@@ -104,3 +115,8 @@ OHLCV_HOURLY_SQL = _candle_sql("base, target, market_name", MICROS_PER_HOUR, "ho
 # Daily candles per pair across all markets.
 OHLCV_PAIR_SQL = _candle_sql("base, target", MICROS_PER_DAY, "day",
                              "MIN(last_price)", "ticks")
+# Daily USD candles per coin across markets, first price as the open.
+CANDLE_USD_DAILY_SQL = _candle_sql(
+    "coin_id", MICROS_PER_DAY, "day",
+    '(ARRAY_AGG(converted_last_usd ORDER BY "timestamp", id))[1]', "ticks",
+    price="converted_last_usd", volume="converted_volume_usd")
