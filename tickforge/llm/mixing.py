@@ -26,7 +26,7 @@ def n_words(text: Column) -> Column:
 
 def quality_weight(text: Column) -> Column:
     """Default quality weight, from 0.2 to 1: the share of letters and spaces, squared."""
-    rest = F.length(F.regexp_replace(text, "[\\p{L} ]+", "")) / F.length(text)
+    rest = F.try_divide(F.length(F.regexp_replace(text, "[\\p{L} ]+", "")), F.length(text))
     return F.greatest(F.lit(0.2), F.pow(1 - F.coalesce(rest, F.lit(0.0)), F.lit(2.0)))
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.llm.texts import bound_batches, worker_state
+from tickforge.llm.texts import bound_batches, once_per_worker
 
 #: Words whose tokens a worker remembers.
 CACHED_WORDS = 1_500_000
@@ -89,13 +89,11 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 4096
     bound_batches(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = worker_state()
-        if tokenizer_path not in state:
-            state[tokenizer_path] = WordTokens(tokenizer_path)
+        tokens = once_per_worker(WordTokens, tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows, texts = [], [x or "" for x in batch.column(1).to_pylist()]
-            for k, ids in enumerate(state[tokenizer_path].encode(texts)):
+            for k, ids in enumerate(tokens.encode(texts)):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]

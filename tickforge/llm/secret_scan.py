@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickforge.llm.texts import bound_batches, worker_state
+from tickforge.llm.texts import bound_batches, once_per_worker
 
 #: Kinds of spans in the order used for spans that start together.
 KINDS = ("assign", "access", "hex", "random")
@@ -93,14 +93,12 @@ def scan_secrets(documents: DataFrame, ranks_path: str, with_text: bool = True,
     bound_batches(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = worker_state()
-        if ranks_path not in state:
-            state[ranks_path] = token_counter(ranks_path)
+        count_tokens = once_per_worker(token_counter, ranks_path)
         for batch in batches:
             columns: list[list] = [[] for _ in names[1:]]
             for cell in batch.column(1):
                 text = cell.as_py()
-                spans = find_secrets(text or "", state[ranks_path], max_chars_per_token)
+                spans = find_secrets(text or "", count_tokens, max_chars_per_token)
                 row = [sum(s[0] == kind for s in spans) for kind in KINDS]
                 row += [joined([s for s in spans if s[0] != "random"]), joined(spans)]
                 for column, value in zip(columns, [*row, text and redact(text, spans)]):
@@ -121,12 +119,10 @@ def redact_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     bound_batches(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = worker_state()
-        if ranks_path not in state:
-            state[ranks_path] = token_counter(ranks_path)
+        count_tokens = once_per_worker(token_counter, ranks_path)
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            texts = [x and redact(x, find_secrets(x, state[ranks_path]))
+            texts = [x and redact(x, find_secrets(x, count_tokens))
                      for x in batch.column(at).to_pylist()]
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.column(at).type))
 

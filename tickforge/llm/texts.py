@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import sys
 import types
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 #: Rows and bytes of text that one Arrow batch hands to a Python worker at most.
 BATCH_ROWS = 1000
 BATCH_BYTES = 8 << 20
@@ -27,11 +31,15 @@ def words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").split() if text else []
 
 
-def worker_state() -> dict:
-    """A dictionary that a Python worker keeps from one task to the next.
+def once_per_worker(make: Callable[[str], T], path: str) -> T:
+    """``make(path)``, made once in each Python worker and kept for later tasks.
 
     Functions travel to workers by value, so a module's own globals are new
     for every task; loaded vocabularies belong here.
     """
     name = "tickforge_worker_state"
-    return sys.modules.setdefault(name, types.ModuleType(name)).__dict__
+    state = sys.modules.setdefault(name, types.ModuleType(name)).__dict__
+    key = f"{make.__module__}.{make.__qualname__} {path}"
+    if key not in state:
+        state[key] = make(path)
+    return state[key]

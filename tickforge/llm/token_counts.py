@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.llm.texts import bound_batches, worker_state
+from tickforge.llm.texts import bound_batches, once_per_worker
 
 #: (token id, start, end) of each token; the offsets count characters.
 Encoder = Callable[[str], list[tuple[int, int, int]]]
@@ -99,10 +99,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 4096,
     bound_batches(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = worker_state()
-        if tokenizer_path not in state:
-            state[tokenizer_path] = load_counters(tokenizer_path)
-        count, encode = state[tokenizer_path]
+        count, encode = once_per_worker(load_counters, tokenizer_path)
         for batch in batches:
             texts = [x or "" for x in batch.column(1).to_pylist()]
             short = [i for i, x in enumerate(texts) if len(x) <= chunk_chars]
