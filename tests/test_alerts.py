@@ -174,3 +174,15 @@ def test_join_form_equals_single_pass_on_data(spark, period):
         a = periods.period_change(ticks, t, period)
         b = periods.period_change_by_join(ticks, t, period)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (period, t, p)
+
+
+def test_jobs_without_ticks_keep_their_columns(spark, scratch):
+    from tickforge.plans import alerts, candles, feed
+    from tickforge.schema import TICK_SCHEMA
+
+    spark.createDataFrame([], TICK_SCHEMA).write.parquet(f"{scratch}/ticks.parquet")
+    for job, columns in ((alerts.alert_messages, ["topic", "key", "value"]),
+                         (candles.ohlcv_materialize, list(candles.CANDLE_COLUMNS)),
+                         (feed.tick_dedupe, TICK_SCHEMA.names)):
+        result = job(spark, scratch)
+        assert (result.columns, result.count()) == (columns, 0)

@@ -28,3 +28,28 @@ def test_scan_lands_every_enabled_coin(spark, scratch):
     enabled = spark.read.parquet(f"{d}/coins.parquet").where("enabled").count()
     assert out.select("coin_id").distinct().count() == enabled
     assert out.where(F.col("status") == 404).count() == enabled
+
+
+def test_response_ids_are_unique_for_many_coins():
+    from tickforge.sources.ticker_api import TickerApiReader
+
+    ids = set()
+    for poll in (6, 7):
+        reader = TickerApiReader({"coins": ",".join(f"c{k}" for k in range(5000)), "retries": "0",
+                                  "poll_id": str(poll), "url_template": "file:///missing/{coin}"})
+        ids |= {next(reader.read(part))[0] for part in reader.partitions()}
+    assert len(ids) == 10_000
+
+
+def test_cut_off_response_is_an_error_row(monkeypatch):
+    import http.client
+    import urllib.request
+
+    from tickforge.sources.ticker_api import fetch
+
+    def cut_off(*args, **kwargs):
+        raise http.client.IncompleteRead(b"{")
+
+    monkeypatch.setattr(urllib.request, "urlopen", cut_off)
+    status, body, error = fetch("http://ticker.invalid/", 1.0)
+    assert (status, body) == (None, None) and "IncompleteRead" in error

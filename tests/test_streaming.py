@@ -46,6 +46,25 @@ def test_period_stream_equals_history_on_closed_periods(spark, scratch):
     assert out.exceptAll(closed).count() == 0 and closed.exceptAll(out).count() == 0
 
 
+@pytest.mark.parametrize("order", ["id", None])
+def test_period_stream_counts_late_ticks(spark, scratch, order):
+    ticks = read_ticks(spark, sf_dir("sf0.01"))
+    split_table(ticks, scratch, "ticks", 20, order_col=order)
+    out = period_stream.run_period_change_stream(spark, scratch, out_dir=f"{scratch}/o",
+                                                 max_files_per_trigger=2)
+    mx = ticks.agg(F.max("timestamp")).first()[0]
+    closed = periods.period_change_history(ticks).where(F.col("as_of") <= F.lit(mx))
+    assert out.count() == closed.count() > 0
+    assert out.exceptAll(closed).count() == 0
+
+
+def test_streams_without_a_closed_period(spark, scratch):
+    _tick_rows(spark, [(dt.datetime(2024, 10, 4, 12, 1), "1")]).write.parquet(f"{scratch}/ticks.parquet")
+    stats = period_stream.run_period_change_stream(spark, scratch, out_dir=f"{scratch}/s")
+    msgs = period_stream.run_alert_stream(spark, scratch, out_dir=f"{scratch}/a")
+    assert (stats.count(), msgs.count(), msgs.columns) == (0, 0, ["as_of", "topic", "key", "value"])
+
+
 def test_period_stream_matches_reference_sql(spark, scratch):
     d = sf_dir("sf0.01")
     out = period_stream.run_period_change_stream(spark, d, out_dir=f"{scratch}/o")
@@ -86,8 +105,12 @@ def test_late_tick_steps(spark, scratch):
              [(t(12, 3), "999")], [(t(12, 16), "110")]]
     dest = os.path.join(scratch, "ticks.parquet")
     seen = set()
-    expected = [[(t(12, 5), 100.0, 0.0)], [], [(t(12, 10), 110.0, 0.0)], [],
-                [(t(12, 15), 110.0, 0.0)]]
+    # Late ticks at 12:02 and 12:03 correct the first period and the change after it.
+    first, changed = (100.0 + 120.0 + 999.0) / 3, 100 * (110 - (1219 / 3)) / (1219 / 3)
+    expected = [{(t(12, 5), 100.0, 0.0)}, {(t(12, 5), 110.0, 0.0)},
+                {(t(12, 5), 110.0, 0.0), (t(12, 10), 110.0, 0.0)},
+                {(t(12, 5), first, 0.0), (t(12, 10), 110.0, changed)},
+                {(t(12, 5), first, 0.0), (t(12, 10), 110.0, changed), (t(12, 15), 110.0, 0.0)}]
     base = f"{scratch}/o"
     for i, rows in enumerate(steps):
         _tick_rows(spark, rows).coalesce(1).write.mode("append").parquet(dest)
@@ -97,8 +120,8 @@ def test_late_tick_steps(spark, scratch):
                 seen.add(f)
         out = period_stream.run_period_change_stream(spark, scratch, out_dir=base)
         got = {(r.as_of, r.avg_last_price, r.percent_change_last_price) for r in out.collect()}
-        want = {x for step in expected[:i + 1] for x in step}
-        assert got == want, (i, got, want)
+        rounded = [{(a, round(b, 9), round(c, 9)) for a, b, c in rows} for rows in (got, expected[i])]
+        assert rounded[0] == rounded[1], i
 
 
 def test_alert_stream_messages(spark, scratch):

@@ -11,8 +11,10 @@ decimal scaled to an integer) and a count ``N``.  With ``c`` the current and
     change % = 100 * num / den
     alert    <=> 100 * |num| * td >= tn * |den|   for threshold tn/td
 
-The products stay integers, so the test is exact.  They use ``try_multiply``;
-on overflow they turn NULL and the comparison falls back to doubles.
+Sums and products may exceed the 38 digits of a decimal.  Both are therefore
+kept in two parts, ``hi * BASE + lo``, each of which has room to spare, and
+compared part by part: the result is exact for any column that fits a decimal
+and up to 10^12 ticks.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNIT_TYPE = "decimal(38,0)"
+#: What one unit of the high part counts.
+BASE = 10 ** 15
 
 
 def units(x: Column, scale: int) -> Column:
@@ -30,14 +34,38 @@ def units(x: Column, scale: int) -> Column:
     return (x * F.lit(10 ** scale)).cast(UNIT_TYPE)
 
 
+def _carry(x: Column) -> tuple[Column, Column]:
+    """``x`` as a multiple of ``BASE`` and a rest from 0 up to it."""
+    base = F.lit(BASE).cast("decimal(16,0)")
+    rest = F.pmod(x, base)
+    return ((x - rest) / base).cast(UNIT_TYPE), rest.cast(UNIT_TYPE)
+
+
 def unit_sum(x: Column, scale: int) -> Column:
-    """Aggregate: exact sum of units, NULL if every input is NULL."""
-    return F.try_sum(units(x, scale))
+    """Aggregate: exact sum of units in two parts, NULL parts if every input is NULL."""
+    hi, lo = _carry(units(x, scale))
+    return F.struct(F.sum(hi).alias("hi"), F.sum(lo).alias("lo"))
+
+
+def sum_of_sums(s: Column) -> Column:
+    """Aggregate: the sum of unit sums."""
+    return F.struct(F.sum(s["hi"]).alias("hi"), F.sum(s["lo"]).alias("lo"))
+
+
+def _double(hi: Column, lo: Column) -> Column:
+    return hi.cast("double") * F.lit(float(BASE)) + lo.cast("double")
+
+
+def _times(s: Column, n: Column) -> tuple[Column, Column]:
+    """The unit sum ``s`` times the integer ``n``, its low part from 0 up to ``BASE``."""
+    n = n.cast("decimal(18,0)")
+    carry, lo = _carry((s["lo"] * n).cast(UNIT_TYPE))
+    return (s["hi"] * n).cast(UNIT_TYPE) + carry, lo
 
 
 def mean_from_units(s: Column, n: Column, scale: int) -> Column:
     """Mean as a double from a unit sum and a count; NULL when ``n`` is 0."""
-    return F.when(n > 0, s.cast("double") / (n.cast("double") * F.lit(float(10 ** scale))))
+    return F.when(n > 0, _double(s["hi"], s["lo"]) / (n.cast("double") * F.lit(float(10 ** scale))))
 
 
 def threshold_ratio(threshold) -> tuple[int, int]:
@@ -52,16 +80,11 @@ def percent_change(sc: Column, nc: Column, sp: Column, np_: Column,
     0 without a baseline; NULL when the current mean is NULL or the previous
     mean is 0; otherwise ``100 * (cur - prev) / prev``.
     """
-    num = F.try_subtract(F.try_multiply(sc, np_.cast(UNIT_TYPE)),
-                         F.try_multiply(sp, nc.cast(UNIT_TYPE)))
-    den = F.try_multiply(sp, nc.cast(UNIT_TYPE))
-    exact = F.try_multiply(num, F.lit(100).cast(UNIT_TYPE)).cast("double") / den.cast("double")
-    cur = sc.cast("double") / nc.cast("double")
-    prev = sp.cast("double") / np_.cast("double")
-    approx = F.lit(100.0) * (cur - prev) / prev
-    value = F.when(num.isNotNull() & den.isNotNull(), exact).otherwise(approx)
+    (cur_hi, cur_lo), (prev_hi, prev_lo) = _times(sc, np_), _times(sp, nc)
+    value = (F.lit(100.0) * _double(cur_hi - prev_hi, cur_lo - prev_lo)
+             / _double(prev_hi, prev_lo))
     return (F.when(~has_baseline, F.lit(0.0))
-            .when((nc == 0) | (sp == 0), F.lit(None).cast("double"))
+            .when((nc == 0) | ((prev_hi == 0) & (prev_lo == 0)), F.lit(None).cast("double"))
             .otherwise(value))
 
 
@@ -72,13 +95,15 @@ def change_alert(sc: Column, nc: Column, sp: Column, np_: Column,
     False without a baseline or when the change is NULL.
     """
     tn, td = threshold_ratio(threshold)
-    num = F.try_subtract(F.try_multiply(sc, np_.cast(UNIT_TYPE)),
-                         F.try_multiply(sp, nc.cast(UNIT_TYPE)))
-    den = F.try_multiply(sp, nc.cast(UNIT_TYPE))
-    lhs = F.try_multiply(F.abs(num), F.lit(100 * td).cast(UNIT_TYPE))
-    rhs = F.try_multiply(F.abs(den), F.lit(tn).cast(UNIT_TYPE))
-    pc = percent_change(sc, nc, sp, np_, has_baseline)
-    approx = F.abs(pc) >= F.lit(float(tn) / td)
-    test = F.when(lhs.isNotNull() & rhs.isNotNull(), lhs >= rhs).otherwise(approx)
-    ok = has_baseline & (nc > 0) & (sp != 0)
+
+    def part(pair: tuple[Column, Column]) -> Column:
+        return F.struct(pair[0].alias("hi"), pair[1].alias("lo"))
+
+    current = part(_times(sc, np_ * F.lit(100 * td)))
+    above = part(_times(sp, nc * F.lit(100 * td + tn)))
+    below = part(_times(sp, nc * F.lit(100 * td - tn)))
+    # With a negative baseline the two limits change places.
+    test = F.when(above >= below, (current >= above) | (current <= below)).otherwise(
+        (current <= above) | (current >= below))
+    ok = has_baseline & (nc > 0) & (above != below)  # equal only if the baseline is 0
     return F.coalesce(ok & test, F.lit(False))

@@ -13,8 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickforge.functions.exact import mean_from_units, unit_sum
 from tickforge.functions.grid import bucket_end, instant_literal, period_micros, utc_date
 from tickforge.operators.candles import order_key
+from tickforge.operators.periods import PRICE_SCALE
 from tickforge.schema import SERIES
 
 
@@ -23,7 +25,8 @@ def cross_market_spread(ticks: DataFrame, period="5 minutes") -> DataFrame:
     p = period_micros(period)
     means = (ticks.where(F.col("market_name").isNotNull() & F.col("last_price").isNotNull())
              .groupBy("base", "target", "market_name", bucket_end("timestamp", p).alias("as_of"))
-             .agg(F.avg("last_price").cast("double").alias("_m")))
+             .agg(mean_from_units(unit_sum(F.col("last_price"), PRICE_SCALE), F.count("last_price"),
+                                  PRICE_SCALE).alias("_m")))
     return (means.groupBy("base", "target", "as_of")
             .agg(F.count(F.lit(1)).alias("markets"),
                  F.min("_m").alias("min_avg_price"), F.max("_m").alias("max_avg_price"))

@@ -2,11 +2,10 @@
 period before, with exact alert flags.
 
 A period is ``[as_of - P, as_of)`` and its baseline ``[as_of - 2P, as_of - P)``.
-Rather than two aggregates and a join, every form here is one conditional
-aggregate: each tick is tagged as current or baseline for an ``as_of`` and
-the group sums units and counts for both roles at once.  That is one scan and
-one shuffle, with partial aggregation before the shuffle, and the same
-expressions serve the single instant, the full history and the stream.
+At one instant, one conditional aggregate sums units and counts of both
+periods.  For a whole history, ticks are first summed per series and period;
+each of these parts then counts as current for one instant and as baseline for
+the next.  The stream keeps the same parts and adds to them.
 
 Semantics of the statistics:
 
@@ -27,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.functions.exact import (
-    change_alert, mean_from_units, percent_change, unit_sum,
+    change_alert, mean_from_units, percent_change, sum_of_sums, unit_sum,
 )
 from tickforge.functions.grid import (
     bucket_start_micros, instant_literal, period_micros, to_micros,
@@ -99,23 +98,40 @@ def period_change(ticks: DataFrame, as_of: dt.datetime | int, period="5 minutes"
     return finish_stats(agg.withColumn("as_of", hi), keys, threshold)
 
 
-def tag_roles(ticks: DataFrame, period_us: int) -> DataFrame:
-    """Each tick twice: as current for the end of its period, as baseline for the next."""
-    start = bucket_start_micros("timestamp", period_us)
+def period_parts(ticks: DataFrame, period_us: int, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Sums and counts of price and volume per series and grid period, from ``start`` on."""
+    start = F.timestamp_micros(bucket_start_micros("timestamp", period_us)).alias("start")
+    return ticks.groupBy(*keys, start).agg(
+        F.count(F.lit(1)).alias("ticks"), F.max("timestamp").alias("last"),
+        unit_sum(F.col("last_price"), PRICE_SCALE).alias("s_p"), F.count("last_price").alias("n_p"),
+        unit_sum(F.col("volume"), VOLUME_SCALE).alias("s_v"), F.count("volume").alias("n_v"))
+
+
+def stats_from_parts(parts: DataFrame, period_us: int, keys: Sequence[str] = SERIES,
+                     threshold=2) -> DataFrame:
+    """Statistics at every grid instant whose current period holds a tick.
+
+    Each part counts twice: as current for the end of its period, as baseline
+    for the end of the next.  Several parts of one series and period add up.
+    """
     role = F.explode(F.array(F.lit(True), F.lit(False))).alias("_is_cur")
-    return (ticks.select("*", start.alias("_start"), role)
-            .withColumn("as_of", F.timestamp_micros(
-                F.col("_start") + F.when(F.col("_is_cur"), F.lit(period_us))
-                .otherwise(F.lit(2 * period_us)))))
+    later = F.when(F.col("_is_cur"), F.lit(period_us)).otherwise(F.lit(2 * period_us))
+    tagged = parts.select("*", role).withColumn(
+        "as_of", F.timestamp_micros(F.unix_micros("start") + later))
+    sums = [F.sum(F.when(F.col("_is_cur"), F.col("ticks"))).alias("_cur_ticks")]
+    for role_name, held in (("c", F.col("_is_cur")), ("p", ~F.col("_is_cur"))):
+        for m in ("p", "v"):
+            sums += [sum_of_sums(F.when(held, F.col(f"s_{m}"))).alias(f"_s{role_name}_{m}"),
+                     F.coalesce(F.sum(F.when(held, F.col(f"n_{m}"))), F.lit(0))
+                     .alias(f"_n{role_name}_{m}")]
+    return finish_stats(tagged.groupBy(*keys, "as_of").agg(*sums), keys, threshold)
 
 
 def period_change_history(ticks: DataFrame, period="5 minutes",
                           keys: Sequence[str] = SERIES, threshold=2) -> DataFrame:
     """Statistics at every grid instant whose current period holds a tick."""
     p = period_micros(period)
-    tagged = tag_roles(ticks.select(*keys, "timestamp", "last_price", "volume"), p)
-    agg = tagged.groupBy(*keys, "as_of").agg(*role_aggregates(F.col("_is_cur")))
-    return finish_stats(agg, keys, threshold)
+    return stats_from_parts(period_parts(ticks, p, keys), p, keys, threshold)
 
 
 def trailing_avg(ticks: DataFrame, as_of: dt.datetime | int, period="5 minutes",
@@ -125,8 +141,10 @@ def trailing_avg(ticks: DataFrame, as_of: dt.datetime | int, period="5 minutes",
     t = as_of if isinstance(as_of, int) else to_micros(as_of)
     recent = ticks.where(F.col("timestamp") >= instant_literal(t - p))
     return (recent.groupBy(*keys)
-            .agg(F.avg("volume").cast("double").alias("avg_volume"),
-                 F.avg("last_price").cast("double").alias("avg_price")))
+            .agg(mean_from_units(unit_sum(F.col("volume"), VOLUME_SCALE), F.count("volume"),
+                                 VOLUME_SCALE).alias("avg_volume"),
+                 mean_from_units(unit_sum(F.col("last_price"), PRICE_SCALE), F.count("last_price"),
+                                 PRICE_SCALE).alias("avg_price")))
 
 
 def alert_rows(stats: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

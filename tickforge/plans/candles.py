@@ -18,6 +18,9 @@ from tickforge.session import run_dir
 from tickforge.sources.tables import read_ticks
 
 CANDLE_COLUMNS = (*SERIES, "day", *CANDLE_MEASURES)
+CANDLE_SCHEMA = ", ".join([
+    *[f"{k} string" for k in SERIES], "day timestamp",
+    *[f"{m} decimal({38 if m == 'total_volume' else 20},8)" for m in CANDLE_MEASURES]])
 
 
 def write_candle_table(candle_rows: DataFrame, path: str) -> None:
@@ -33,7 +36,7 @@ def write_candle_table(candle_rows: DataFrame, path: str) -> None:
 
 def read_candle_table(spark: SparkSession, path: str) -> DataFrame:
     """The candle table in ascending day order (NULL days last)."""
-    return (spark.read.parquet(path).select(*CANDLE_COLUMNS)
+    return (spark.read.schema(CANDLE_SCHEMA).parquet(path).select(*CANDLE_COLUMNS)
             .orderBy(F.asc_nulls_last("day")))
 
 

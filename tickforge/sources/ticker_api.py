@@ -35,6 +35,7 @@ class CoinPartition(InputPartition):
 
 def fetch(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
     """One GET: ``(status, body, error)``."""
+    import http.client
     import urllib.error
     import urllib.request
 
@@ -45,7 +46,7 @@ def fetch(url: str, timeout: float) -> tuple[int | None, str | None, str | None]
     except urllib.error.HTTPError as exc:
         body = exc.read().decode("utf-8", errors="replace") if exc.fp else None
         return exc.code, body, None
-    except (urllib.error.URLError, OSError, ValueError) as exc:
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as exc:
         if "No such file" in str(exc) or isinstance(exc, FileNotFoundError):
             return 404, None, str(exc)
         return None, None, f"{type(exc).__name__}: {exc}"
@@ -59,6 +60,9 @@ class TickerApiReader(DataSourceReader):
         self.retries = int(options.get("retries", "2"))
         self.backoff = float(options.get("backoff", "1.0"))
         self.poll_id = int(options.get("poll_id", "0"))
+        # A response id holds 16 bits for the coin and 4 for the attempt.
+        if len(self.coins) > 1 << 16 or self.retries > 15:
+            raise ValueError("response ids are unique for up to 65536 coins and 15 retries")
 
     def partitions(self):
         return [CoinPartition(i, c) for i, c in enumerate(self.coins)]
@@ -68,7 +72,7 @@ class TickerApiReader(DataSourceReader):
         for attempt in range(self.retries + 1):
             status, body, error = fetch(url, self.timeout)
             fetched_at = dt.datetime.now(dt.timezone.utc)
-            rid = (self.poll_id << 20) | (partition.index << 8) | attempt
+            rid = (self.poll_id << 20) | (partition.index << 4) | attempt
             yield (rid, self.poll_id, partition.coin, status, fetched_at, body, error)
             retryable = status is None or status == 429 or 500 <= status < 600
             if not retryable or attempt == self.retries:

@@ -23,7 +23,8 @@ def publish(spark: SparkSession, messages: DataFrame, job: str,
         return frame
     path = out_path or run_dir(spark, job)
     frame.write.mode("append").partitionBy("topic").parquet(path)
-    return spark.read.parquet(path).select("topic", "key", "value")
+    return (spark.read.schema("topic string, key string, value string").parquet(path)
+            .select("topic", "key", "value"))
 
 
 def publish_stream_batch(batch: DataFrame, batch_id: int, path: str | None,
@@ -34,9 +35,13 @@ def publish_stream_batch(batch: DataFrame, batch_id: int, path: str | None,
     copy holds each message once.  Kafka delivery is at least once.
     """
     cols = [*keep, "topic", "key", "value"]
+    if brokers and path:
+        batch = batch.persist()
     if brokers:
         (batch.select("topic", "key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", brokers).save())
     if path:
         (batch.select(*cols).write.mode("overwrite")
          .partitionBy("topic").parquet(f"{path}/batch_id={batch_id}"))
+    if brokers and path:
+        batch.unpersist()

@@ -24,10 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickforge.functions.grid import utc_date
 from tickforge.operators import ingest as ops
-from tickforge.schema import RESPONSE_SCHEMA, TICK_COLUMNS
+from tickforge.schema import RESPONSE_SCHEMA, TICK_COLUMNS, TICK_SCHEMA
 from tickforge.session import run_dir
 from tickforge.sources.tables import path_exists, stream_table
 
+#: The tick table with the place of each row in its response.
+ACCEPTED_SCHEMA = T.StructType([T.StructField("response_id", T.LongType()),
+                                T.StructField("ticker_pos", T.IntegerType()), *TICK_SCHEMA.fields])
+
 
 def _staged_rows(batch: DataFrame) -> DataFrame:
     elements = ops.explode_tickers(batch).withColumn(
@@ -90,10 +94,8 @@ def start_ingest_stream(responses: DataFrame, base: str, trigger=None) -> Stream
 def read_ingested(spark: SparkSession, base: str) -> DataFrame:
     path = f"{base}/ticks"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], T.StructType(
-            [T.StructField(c, T.LongType() if c in ("response_id", "id") else T.IntegerType())
-             for c in ("response_id", "ticker_pos", "id")]))
-    return spark.read.parquet(path).select(*ops.ACCEPTED_COLUMNS)
+        return spark.createDataFrame([], ACCEPTED_SCHEMA)
+    return spark.read.schema(ACCEPTED_SCHEMA).parquet(path).select(*ops.ACCEPTED_COLUMNS)
 
 
 def run_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -1,61 +1,101 @@
 """Period statistics and alerts as a Structured Streaming query.
 
-Each tick falls in two sliding windows of length ``2P`` and slide ``P``.  In
-a window ending at ``as_of`` the tick is "current" when it lies in the
-window's second half and "baseline" otherwise, so one windowed conditional
-aggregate yields every period's statistics, using a single state store.
-With a watermark on the event time the query runs in append mode: a period
-is emitted once, when the watermark passes its end, and the file sink's log
-keeps each row once across restarts.
+Ticks may arrive in any order and late by any time, so no watermark may drop
+them.  Every micro-batch writes the sums of its ticks per series and period, a
+few rows each, under its own batch id.  A period closes when a tick arrives
+that lies a delay past its end.  The batch then puts out the statistics of the
+periods that it closed, and again those of closed periods that its late ticks
+touch, from the sums of all batches so far.  Readers take each row from the
+last batch that put it out.  A retried batch replaces its own files, so a
+restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickforge.functions.grid import period_micros
 from tickforge.operators.messages import DEFAULT_PREFIX, route_messages
-from tickforge.operators.periods import finish_stats, role_aggregates
+from tickforge.operators.periods import STAT_COLUMNS, period_parts, stats_from_parts
 from tickforge.schema import SERIES, TICK_SCHEMA
 from tickforge.session import run_dir
-from tickforge.sources.tables import stream_table
-
-
-def _interval(us: int) -> str:
-    return f"{us // 1_000_000} seconds" if us % 1_000_000 == 0 else f"{us} microseconds"
-
-
-def period_change_stream_frame(ticks: DataFrame, period="5 minutes", delay="0 seconds",
-                               keys: Sequence[str] = SERIES, threshold=2) -> DataFrame:
-    """Streaming statistics for every grid period, emitted once each period closes."""
-    p = period_micros(period)
-    d = period_micros(delay) if delay not in ("0", "0 seconds", 0) else 0
-    win = F.window("timestamp", _interval(2 * p), _interval(p))
-    watermarked = ticks.withWatermark("timestamp", _interval(d) if d else "0 seconds")
-    is_cur = F.col("timestamp") >= F.col("_w.end") - F.expr(f"INTERVAL {p} MICROSECONDS")
-    agg = (watermarked.select(*keys, "timestamp", "last_price", "volume", win.alias("_w"))
-           .groupBy(*keys, "_w").agg(*role_aggregates(is_cur)))
-    return finish_stats(agg.withColumn("as_of", F.col("_w.end")), keys, threshold)
+from tickforge.sources.tables import path_exists, stream_table
+
+_SERIES_FIELDS = ", ".join(f"{k} string" for k in SERIES)
+PARTS_SCHEMA = (f"{_SERIES_FIELDS}, start timestamp, ticks long, "
+                + ", ".join(f"s_{m} struct<hi: decimal(38,0), lo: decimal(38,0)>, n_{m} long"
+                            for m in ("p", "v")) + ", last timestamp, batch_id long")
+STATS_SCHEMA = (f"{_SERIES_FIELDS}, as_of timestamp, "
+                + ", ".join(f"{c} boolean" if c.endswith("_alert") else f"{c} double"
+                            for c in STAT_COLUMNS if c != "as_of") + ", batch_id long")
+MESSAGE_SCHEMA = "as_of timestamp, topic string, key string, value string, batch_id long"
+
+
+def _delay_micros(delay) -> int:
+    return 0 if delay in ("0", "0 seconds", 0) else period_micros(delay)
+
+
+def closed_stats(batch: DataFrame, batch_id: int, parts_path: str, period="5 minutes",
+                 delay="0 seconds", threshold=2) -> DataFrame:
+    """Keep the sums of one micro-batch; the statistics that it closes or corrects."""
+    spark, p, d = batch.sparkSession, period_micros(period), _delay_micros(delay)
+    own = period_parts(batch.where("timestamp is not null"), p)
+    own.write.mode("overwrite").parquet(f"{parts_path}/batch_id={batch_id}")
+    parts = spark.read.schema(PARTS_SCHEMA).parquet(parts_path).where(F.col("batch_id") <= batch_id)
+    new = F.col("batch_id") == batch_id
+    span = parts.agg(F.max(F.when(~new, F.unix_micros("last"))).alias("before"),
+                     F.max(F.unix_micros("last")).alias("now"),
+                     F.min(F.when(new, F.unix_micros("start"))).alias("first")).first()
+    if span["first"] is None:
+        return stats_from_parts(parts.where("false"), p, threshold=threshold)
+    closed_before = p if span["before"] is None else span["before"] - d
+    # Nothing before the batch's first period or the last closed one can change.
+    earliest = span["first"] if span["before"] is None else min(span["first"], closed_before - p)
+    recent = parts.where(F.col("start") >= F.timestamp_micros(F.lit(earliest - 2 * p)))
+    stats = stats_from_parts(recent, p, threshold=threshold).where(
+        F.unix_micros("as_of") <= span["now"] - d)
+    touched = parts.where(new).select(*[F.col(k).alias(f"_{k}") for k in SERIES], F.explode(F.array(
+        *[F.timestamp_micros(F.unix_micros("start") + k * p) for k in (1, 2)])).alias("_as_of")
+    ).distinct().withColumn("_touched", F.lit(True))
+    same = F.col("as_of") == F.col("_as_of")
+    for k in SERIES:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    changed = F.coalesce("_touched", F.lit(False))
+    if span["before"] is None:
+        return stats
+    return (stats.join(touched, same, "left")
+            .where(changed | (F.unix_micros("as_of") > closed_before))
+            .select(*stats.columns))
+
+
+def _start(ticks: DataFrame, parts_path: str, checkpoint: str, period, delay, threshold, trigger,
+           put_out: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*SERIES, "timestamp", "last_price", "volume")
+        put_out(closed_stats(batch, batch_id, parts_path, period, delay, threshold), batch_id)
+
+    writer = ticks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def start_period_change_stream(ticks: DataFrame, out_path: str, checkpoint: str,
                                period="5 minutes", delay="0 seconds", trigger=None,
                                threshold=2) -> StreamingQuery:
-    stats = period_change_stream_frame(ticks, period, delay, threshold=threshold)
-    writer = (stats.writeStream.outputMode("append").format("parquet")
-              .option("path", out_path).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    """Put out every period's statistics when it closes, and again when late ticks change them."""
+    def write(stats: DataFrame, batch_id: int) -> None:
+        stats.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    return _start(ticks, f"{out_path}_parts", checkpoint, period, delay, threshold, trigger, write)
 
 
 def run_period_change_stream(spark: SparkSession, data_dir: str, period="5 minutes",
                              delay="0 seconds", out_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the tick table to the statistics sink and return the sink's rows."""
+    """Stream the tick table to the statistics sink and return the latest state of its rows."""
     base = out_dir or run_dir(spark, "period-stream")
     ticks = stream_table(spark, data_dir, "ticks", TICK_SCHEMA, max_files_per_trigger)
     q = start_period_change_stream(ticks, f"{base}/stats", f"{base}/_checkpoint", period, delay)
@@ -63,36 +103,42 @@ def run_period_change_stream(spark: SparkSession, data_dir: str, period="5 minut
     return read_stats_sink(spark, f"{base}/stats")
 
 
-def read_stats_sink(spark: SparkSession, path: str) -> DataFrame:
-    from tickforge.operators.periods import STAT_COLUMNS
+def _latest(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows from the last batch that put out their key."""
+    last = F.max("batch_id").over(Window.partitionBy(*keys))
+    return rows.withColumn("_last", last).where("batch_id = _last")
 
-    return spark.read.parquet(path).select(*SERIES, *STAT_COLUMNS)
+
+def read_stats_sink(spark: SparkSession, path: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], STATS_SCHEMA).drop("batch_id")
+    rows = spark.read.schema(STATS_SCHEMA).parquet(path)
+    return _latest(rows, *SERIES, "as_of").select(*SERIES, *STAT_COLUMNS)
 
 
-def start_alert_stream(ticks: DataFrame, out_path: str | None, checkpoint: str,
+def start_alert_stream(ticks: DataFrame, out_path: str, checkpoint: str,
                        period="5 minutes", delay="0 seconds", prefix: str = DEFAULT_PREFIX,
                        brokers: str | None = None, trigger=None) -> StreamingQuery:
     """Publish every closed period's statistics and alerts to the three topics.
 
-    Each micro-batch goes to Kafka (at least once) when ``brokers`` is set and
-    to ``out_path`` as files keyed by batch id, which a retried batch replaces.
+    Each micro-batch goes to ``out_path`` as files keyed by batch id, which a
+    retried batch replaces, and to Kafka (at least once) when ``brokers`` is
+    set.  Statistics that late ticks correct are published anew.
     """
     from tickforge.sources.topics import publish_stream_batch
 
-    stats = period_change_stream_frame(ticks, period, delay)
-    msgs = route_messages(stats, prefix, keep=("as_of",))
-    writer = (msgs.writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: publish_stream_batch(df, bid, out_path, brokers)))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    def publish(stats: DataFrame, batch_id: int) -> None:
+        publish_stream_batch(route_messages(stats, prefix, keep=("as_of",)), batch_id, out_path,
+                             brokers)
+
+    return _start(ticks, f"{out_path}_parts", checkpoint, period, delay, 2, trigger, publish)
 
 
 def run_alert_stream(spark: SparkSession, data_dir: str, period="5 minutes",
                      delay="0 seconds", prefix: str = DEFAULT_PREFIX, out_dir: str | None = None,
                      brokers: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the tick table to the topics and return the file copy of the messages."""
+    """Stream the tick table to the topics and return each final message once."""
     base = out_dir or run_dir(spark, "alert-stream")
     ticks = stream_table(spark, data_dir, "ticks", TICK_SCHEMA, max_files_per_trigger)
     q = start_alert_stream(ticks, f"{base}/messages", f"{base}/_checkpoint", period, delay,
@@ -102,11 +148,10 @@ def run_alert_stream(spark: SparkSession, data_dir: str, period="5 minutes",
 
 
 def read_message_files(spark: SparkSession, path: str) -> DataFrame:
-    from tickforge.sources.tables import path_exists
-
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "as_of timestamp, topic string, key string, value string")
-    return spark.read.parquet(path).select("as_of", "topic", "key", "value")
+        return spark.createDataFrame([], MESSAGE_SCHEMA).drop("batch_id")
+    rows = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return _latest(rows, "as_of", "key").select("as_of", "topic", "key", "value")
 
 
 # Reference SQL (DuckDB): the 5-minute history restricted to periods that
