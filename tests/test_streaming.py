@@ -89,6 +89,31 @@ def test_period_stream_restart_adds_no_duplicates(spark, scratch):
     assert out.exceptAll(closed).count() == 0
 
 
+def restarts(spark, scratch, name, df, pieces, run):
+    """Results of a stream that is stopped and started again for each piece of its table."""
+    files = sorted(glob.glob(os.path.join(split_table(df, scratch, "all", pieces), "part-*.parquet")))
+    dest = os.path.join(scratch, "src", f"{name}.parquet")
+    os.makedirs(dest)
+    for f in files:
+        os.link(f, os.path.join(dest, os.path.basename(f)))
+        out = run(spark, os.path.join(scratch, "src"), out_dir=f"{scratch}/o")
+    return out
+
+
+def test_candle_stream_restarts(spark, scratch):
+    ticks = read_ticks(spark, sf_dir("sf0.01"))
+    out = restarts(spark, scratch, "ticks", ticks, 5, candle_stream.run_ohlcv_refresh_stream)
+    want = candles(ticks)
+    assert out.count() == want.count() > 0 and out.exceptAll(want).count() == 0
+
+
+def test_dedupe_stream_restarts(spark, scratch):
+    ticks = read_ticks(spark, sf_dir("sf0.01"))
+    out = restarts(spark, scratch, "ticks", ticks, 5, dedupe_stream.run_tick_dedupe_stream)
+    want = dedupe_snapshots(ticks)
+    assert out.count() == want.count() > 0 and out.exceptAll(want).count() == 0
+
+
 def _tick_rows(spark, rows):
     recs = []
     for i, (ts, price) in enumerate(rows, start=1):
@@ -188,3 +213,18 @@ def test_ingest_stream_rejects_poll_split_across_batches(spark, scratch):
     spark.createDataFrame(second, RESPONSE_SCHEMA).coalesce(1).write.mode("append").parquet(dest)
     out2 = ingest_stream.run_ingest_stream(spark, scratch, out_dir=base)
     assert [r.response_id for r in out2.collect()] == [3]
+    rejected = ingest_stream.read_quarantine(spark, base).collect()
+    assert sorted((r.response_id, r.reasons) for r in rejected) == [(1, []), (2, ["bad_time"])]
+
+
+def test_ingest_stream_quarantine_equals_batch(spark, scratch):
+    d = sf_dir("sf0.01")
+    ingest_stream.run_ingest_stream(spark, d, out_dir=f"{scratch}/i")
+    got, want = ingest_stream.read_quarantine(spark, f"{scratch}/i"), ingest_plan.ingest_reject_report(spark, d)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
+def test_ingest_stream_folders_do_not_grow_with_polls(spark, scratch):
+    ingest_stream.run_ingest_stream(spark, sf_dir("sf0.01"), out_dir=f"{scratch}/i")
+    days = glob.glob(f"{scratch}/i/ticks/place=*/batches=*/*")
+    assert days and all(os.path.basename(x).startswith("event_date=") for x in days)

@@ -2,13 +2,12 @@
 
 Candles are mergeable: high and low by max and min, volume by sum, and the
 open and close by the smallest and largest (time, id) key.  Each micro-batch
-reduces its ticks to partial candles and writes them under its own batch id
-(a retried batch replaces its own partials), then recomputes only the days
-it touched by merging every partial of those days, and rewrites those day
-partitions of the candle table with dynamic partition overwrite.  Late ticks
-simply touch an older day; nothing is dropped for lateness, and the work per
-batch is proportional to the partials of the touched days, not to the tick
-history.
+reduces its ticks to partial candles and adds them to the partials of earlier
+batches, which are merged as they pile up.  Then it recomputes only the days
+it touched from all partials of those days, and rewrites those day partitions
+of the candle table with dynamic partition overwrite.  Late ticks simply touch
+an older day; nothing is dropped for lateness, and the work per batch is
+proportional to the partials of the touched days, not to the tick history.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from tickforge.plans.candles import CANDLE_COLUMNS
 from tickforge.schema import SERIES, TICK_SCHEMA
 from tickforge.session import run_dir
 from tickforge.sources.tables import path_exists, stream_table
+from tickforge.streaming.batches import add_batch, read_batches
 
 
 def partial_candles(ticks: DataFrame) -> DataFrame:
@@ -36,15 +36,21 @@ def partial_candles(ticks: DataFrame) -> DataFrame:
             .withColumn("candle_date", utc_date("day")))
 
 
-def merge_partials(partials: DataFrame, open_mode: str = "min") -> DataFrame:
-    merged = (partials.groupBy(*SERIES, "day", "candle_date")
-              .agg(F.max("high_price").alias("high_price"),
-                   F.min("low_price").alias("low_price"),
-                   F.min_by("open_first", "open_key").alias("open_first"),
-                   F.max_by("close_price", "close_key").alias("close_price"),
-                   F.sum("total_volume").alias("total_volume")))
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """One partial candle per series and day from several."""
+    return (partials.groupBy(*SERIES, "day", "candle_date")
+            .agg(F.max("high_price").alias("high_price"),
+                 F.min("low_price").alias("low_price"),
+                 F.min("open_key").alias("open_key"),
+                 F.min_by("open_first", "open_key").alias("open_first"),
+                 F.max("close_key").alias("close_key"),
+                 F.max_by("close_price", "close_key").alias("close_price"),
+                 F.sum("total_volume").alias("total_volume")))
+
+
+def finish_candles(partials: DataFrame, open_mode: str = "min") -> DataFrame:
     open_col = F.col("low_price") if open_mode == "min" else F.col("open_first")
-    return merged.select(
+    return merge_partials(partials).select(
         *SERIES, "day", open_col.cast("decimal(20,8)").alias("open_price"),
         F.col("high_price").cast("decimal(20,8)"), F.col("low_price").cast("decimal(20,8)"),
         F.col("close_price").cast("decimal(20,8)"),
@@ -54,18 +60,17 @@ def merge_partials(partials: DataFrame, open_mode: str = "min") -> DataFrame:
 def refresh_batch(batch: DataFrame, batch_id: int, candle_path: str, partial_path: str,
                   open_mode: str = "min") -> None:
     """Fold one micro-batch of ticks into the candle table."""
-    spark = batch.sparkSession
-    partials = partial_candles(batch).withColumn("batch_id", F.lit(batch_id)).persist()
+    partials = partial_candles(batch).persist()
     try:
         days = [r[0] for r in partials.select("candle_date").distinct().collect()]
-        if not days:
-            return
-        (partials.hint("rebalance", "candle_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("candle_date", "batch_id").parquet(partial_path))
+        add_batch(partials, batch_id, partial_path, merge_partials, ["candle_date"])
     finally:
         partials.unpersist()
-    touched = spark.read.parquet(partial_path).where(F.col("candle_date").isin(days))
-    (merge_partials(touched, open_mode).hint("rebalance", "candle_date")
+    if not days:
+        return
+    touched = read_batches(batch.sparkSession, partial_path, partials.schema).where(
+        F.col("candle_date").isin(days))
+    (finish_candles(touched, open_mode).hint("rebalance", "candle_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("candle_date").parquet(candle_path))
 

@@ -1,61 +1,36 @@
 """Drop repeated inserts of a snapshot from a tick stream.
 
-The deduplicated table is partitioned by event date and hour, and repeats of
-a snapshot share its timestamp, so all copies of one snapshot live in one
-partition.  Each micro-batch reduces its rows to one per snapshot, merges
-them with the touched partitions' current rows keeping the smallest id, and
-rewrites just those partitions.  The merge is idempotent, so a retried
-batch or a replay after restart leaves the same table; arrival order does
-not matter, so a late copy with a smaller id still wins.  State is the table
-itself: nothing grows in executor memory.
+Every micro-batch adds its ticks, one per snapshot, to a table partitioned by
+UTC day; runs of batches are merged into one folder and deduplicated anew.
+Readers reduce what is left of copies from different runs, so a late copy with a
+smaller id still takes the row's place.  Nothing is rewritten in place: a crash
+at any point loses no snapshot.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickforge.functions.grid import MICROS_PER_HOUR, bucket_start_micros, utc_date
-from tickforge.operators.ordered import materialize
-from tickforge.operators.quality import dedupe_snapshots
+from tickforge.functions.grid import utc_date
 from tickforge.schema import TICK_COLUMNS, TICK_SCHEMA
 from tickforge.session import run_dir
-from tickforge.sources.tables import path_exists, stream_table
+from tickforge.sources.tables import stream_table
+from tickforge.streaming.batches import add_batch, read_batches
 
-PARTS = ("event_date", "event_hour")
+TABLE_SCHEMA = T.StructType([*TICK_SCHEMA.fields, T.StructField("event_date", T.DateType())])
 
 
-def _with_parts(df: DataFrame) -> DataFrame:
-    hour = (F.pmod(bucket_start_micros("timestamp", MICROS_PER_HOUR), F.lit(86_400_000_000))
-            / F.lit(MICROS_PER_HOUR)).cast("int")
-    return df.withColumn("event_date", utc_date("timestamp")).withColumn("event_hour", hour)
+def _first_inserts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*TICK_COLUMNS, "event_date").agg(F.min("id").alias("id")).select(
+        *TABLE_SCHEMA.fieldNames())
 
 
 def dedupe_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    spark = batch.sparkSession
-    fresh = _with_parts(dedupe_snapshots(batch))
-    touched = fresh.select(*PARTS).distinct()
-    if touched.isEmpty():
-        return
-    rows = fresh
-    if path_exists(spark, path):
-        dates = [r[0] for r in touched.select("event_date").distinct().collect()]
-        current = (spark.read.schema(_table_schema()).parquet(path)
-                   .where(F.col("event_date").isin(dates))
-                   .join(F.broadcast(touched), list(PARTS), "left_semi"))
-        rows = current.unionByName(fresh)
-    merged = materialize(rows.groupBy(*TICK_COLUMNS, *PARTS).agg(F.min("id").alias("id")))
-    (merged.select("id", *TICK_COLUMNS, *PARTS).hint("rebalance", *PARTS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTS).parquet(path))
-
-
-def _table_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(list(TICK_SCHEMA.fields) + [
-        T.StructField("event_date", T.DateType()), T.StructField("event_hour", T.IntegerType())])
+    fresh = _first_inserts(batch.withColumn("event_date", utc_date("timestamp")))
+    add_batch(fresh, batch_id, path, _first_inserts, ["event_date"])
 
 
 def start_tick_dedupe_stream(ticks: DataFrame, path: str, checkpoint: str,
@@ -66,9 +41,8 @@ def start_tick_dedupe_stream(ticks: DataFrame, path: str, checkpoint: str,
 
 
 def read_deduped(spark: SparkSession, path: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], TICK_SCHEMA)
-    return spark.read.schema(_table_schema()).parquet(path).select("id", *TICK_COLUMNS)
+    """One row per snapshot; filters on ``timestamp`` reach the files."""
+    return _first_inserts(read_batches(spark, path, TABLE_SCHEMA)).select("id", *TICK_COLUMNS)
 
 
 def run_tick_dedupe_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -1,18 +1,14 @@
 """Ingest raw responses continuously, judging each poll on all its responses.
 
 A poll's responses may arrive in different micro-batches, so acceptance is
-not final when a batch is seen.  Every micro-batch:
-
-1. stages its ticker elements (typed columns plus defect codes) under its
-   own batch id, partitioned by poll, so a retried batch replaces its own
-   files;
-2. re-judges the polls it touched over all their staged elements;
-3. rewrites those polls' rows in the tick table (partitioned by UTC day,
-   then poll) and their rejects in the quarantine table.
-
-The tick table therefore always equals batch ingest over the responses seen
-so far, whatever the split into micro-batches, and a restart from the
-checkpoint replays at most the last batch, whose writes are idempotent.
+not final when a batch is seen.  Every micro-batch adds its ticker elements
+without defects to the tick table, partitioned by UTC day, and those with
+defects to the quarantine table.  A poll with an element in quarantine is
+rejected: ``read_ingested`` leaves out all its ticks, also those written before
+the defect arrived, and ``read_quarantine`` lists them with the defects.
+
+What readers see therefore equals batch ingest over the responses seen so far,
+whatever the split into micro-batches.  A retried batch replaces its own rows.
 """
 
 from __future__ import annotations
@@ -26,63 +22,33 @@ from tickforge.functions.grid import utc_date
 from tickforge.operators import ingest as ops
 from tickforge.schema import RESPONSE_SCHEMA, TICK_COLUMNS, TICK_SCHEMA
 from tickforge.session import run_dir
-from tickforge.sources.tables import path_exists, stream_table
+from tickforge.sources.tables import stream_table
+from tickforge.streaming.batches import add_batch, read_batches
 
-#: The tick table with the place of each row in its response.
-ACCEPTED_SCHEMA = T.StructType([T.StructField("response_id", T.LongType()),
-                                T.StructField("ticker_pos", T.IntegerType()), *TICK_SCHEMA.fields])
+_PLACE = [T.StructField("poll_id", T.LongType()), T.StructField("response_id", T.LongType()),
+          T.StructField("ticker_pos", T.IntegerType())]
+#: Ticks with their poll and their place in its responses.
+TABLE_SCHEMA = T.StructType([*_PLACE, *TICK_SCHEMA.fields,
+                             T.StructField("event_date", T.DateType())])
+DEFECT_SCHEMA = T.StructType([*_PLACE, T.StructField("reasons", T.ArrayType(T.StringType()))])
 
 
-def _staged_rows(batch: DataFrame) -> DataFrame:
+def ingest_batch(batch: DataFrame, batch_id: int, base: str) -> None:
+    add_batch(ops.failed_fetches(batch), batch_id, f"{base}/fetch_status")
     elements = ops.explode_tickers(batch).withColumn(
         "id", ops.tick_id(F.col("response_id"), F.col("ticker_pos")))
-    return ops.typed_with_reasons(elements, ("poll_id", "response_id", "ticker_pos", "id"))
-
-
-def ingest_batch(batch: DataFrame, batch_id: int, base: str) -> None:
-    spark = batch.sparkSession
-    staged_path, tick_path = f"{base}/_staged", f"{base}/ticks"
-    quarantine_path, status_path = f"{base}/quarantine", f"{base}/fetch_status"
-    statuses = ops.failed_fetches(batch)
-    (statuses.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(status_path))
-    staged = _staged_rows(batch).withColumn("batch_id", F.lit(batch_id))
-    if staged.isEmpty():
-        return
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("poll_id", "batch_id").parquet(staged_path))
-    polls = [r[0] for r in spark.read.parquet(staged_path)
-             .where(F.col("batch_id") == batch_id).select("poll_id").distinct().collect()]
-    if not polls:
-        return
-    seen = spark.read.parquet(staged_path).where(F.col("poll_id").isin(polls))
-    verdict = seen.groupBy("poll_id").agg(
-        F.max(F.size("reasons") > 0).alias("bad"))
-    bad_polls = [r[0] for r in verdict.where("bad").collect()]
-    good = seen.join(F.broadcast(verdict.where(~F.col("bad"))), "poll_id", "left_semi")
-    rows = (good.withColumn("event_date", utc_date("timestamp"))
-            .select("response_id", "ticker_pos", "id", *TICK_COLUMNS, "event_date", "poll_id"))
-    if not rows.isEmpty():
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date", "poll_id").parquet(tick_path))
-    if bad_polls:
-        _clear_polls(spark, tick_path, bad_polls)
-        rejects = (seen.where(F.col("poll_id").isin(bad_polls))
-                   .select("poll_id", "response_id", "ticker_pos", "reasons"))
-        (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("poll_id").parquet(quarantine_path))
-
-
-def _clear_polls(spark: SparkSession, tick_path: str, polls: list[int]) -> None:
-    """Empty the tick-table partitions of polls that turned out to be rejected."""
-    if not path_exists(spark, tick_path):
-        return
-    stale = (spark.read.parquet(tick_path).where(F.col("poll_id").isin(polls))
-             .select("event_date", "poll_id").distinct().collect())
-    schema = spark.read.parquet(tick_path).drop("event_date", "poll_id").schema
-    for day, poll in stale:
-        (spark.createDataFrame([], schema).write.mode("overwrite")
-         .parquet(f"{tick_path}/event_date={day}/poll_id={poll}"))
+    typed = ops.typed_with_reasons(
+        elements, ("poll_id", "response_id", "ticker_pos", "id")).persist()
+    try:
+        clean = F.size("reasons") == 0
+        # Defects first: no reader may see the ticks of a poll that this batch rejects.
+        add_batch(typed.where(~clean).select(*DEFECT_SCHEMA.fieldNames()), batch_id,
+                  f"{base}/quarantine")
+        add_batch(typed.where(clean).withColumn("event_date", utc_date("timestamp"))
+                  .select(*TABLE_SCHEMA.fieldNames()), batch_id, f"{base}/ticks",
+                  partition_by=["event_date"])
+    finally:
+        typed.unpersist()
 
 
 def start_ingest_stream(responses: DataFrame, base: str, trigger=None) -> StreamingQuery:
@@ -91,11 +57,24 @@ def start_ingest_stream(responses: DataFrame, base: str, trigger=None) -> Stream
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _ticks_and_defects(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    return (read_batches(spark, f"{base}/ticks", TABLE_SCHEMA),
+            read_batches(spark, f"{base}/quarantine", DEFECT_SCHEMA))
+
+
 def read_ingested(spark: SparkSession, base: str) -> DataFrame:
-    path = f"{base}/ticks"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], ACCEPTED_SCHEMA)
-    return spark.read.schema(ACCEPTED_SCHEMA).parquet(path).select(*ops.ACCEPTED_COLUMNS)
+    """Ticks of all polls without a defect."""
+    ticks, defects = _ticks_and_defects(spark, base)
+    return ticks.join(defects.select("poll_id").distinct(), "poll_id", "left_anti").select(
+        *ops.ACCEPTED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Every element of the rejected polls with its own defect codes, maybe none."""
+    ticks, defects = _ticks_and_defects(spark, base)
+    withdrawn = ticks.join(defects.select("poll_id").distinct(), "poll_id", "left_semi")
+    return defects.unionByName(withdrawn.select(
+        "poll_id", "response_id", "ticker_pos", F.array().cast("array<string>").alias("reasons")))
 
 
 def run_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,

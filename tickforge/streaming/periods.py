@@ -2,7 +2,7 @@
 
 Ticks may arrive in any order and late by any time, so no watermark may drop
 them.  Every micro-batch writes the sums of its ticks per series and period, a
-few rows each, under its own batch id.  A period closes when a tick arrives
+few rows each, marked with its batch id.  A period closes when a tick arrives
 that lies a delay past its end.  The batch then puts out the statistics of the
 periods that it closed, and again those of closed periods that its late ticks
 touch, from the sums of all batches so far.  Readers take each row from the
@@ -24,6 +24,7 @@ from tickforge.operators.periods import STAT_COLUMNS, period_parts, stats_from_p
 from tickforge.schema import SERIES, TICK_SCHEMA
 from tickforge.session import run_dir
 from tickforge.sources.tables import path_exists, stream_table
+from tickforge.streaming.batches import add_batch, read_batches
 
 _SERIES_FIELDS = ", ".join(f"{k} string" for k in SERIES)
 PARTS_SCHEMA = (f"{_SERIES_FIELDS}, start timestamp, ticks long, "
@@ -44,8 +45,8 @@ def closed_stats(batch: DataFrame, batch_id: int, parts_path: str, period="5 min
     """Keep the sums of one micro-batch; the statistics that it closes or corrects."""
     spark, p, d = batch.sparkSession, period_micros(period), _delay_micros(delay)
     own = period_parts(batch.where("timestamp is not null"), p)
-    own.write.mode("overwrite").parquet(f"{parts_path}/batch_id={batch_id}")
-    parts = spark.read.schema(PARTS_SCHEMA).parquet(parts_path).where(F.col("batch_id") <= batch_id)
+    add_batch(own.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, parts_path)
+    parts = read_batches(spark, parts_path, PARTS_SCHEMA)
     new = F.col("batch_id") == batch_id
     span = parts.agg(F.max(F.when(~new, F.unix_micros("last"))).alias("before"),
                      F.max(F.unix_micros("last")).alias("now"),
