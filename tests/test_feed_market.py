@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from support import assert_same_rows, duck, sf_dir
 from tickforge.operators import ordered
-from tickforge.plans import feed, market
+from tickforge.plans import alerts, feed, market
 from tickforge.sources.tables import read_ticks
 
 CASES = [
@@ -30,6 +30,9 @@ CASES = [
     (market.daily_top_movers, market.DAILY_TOP_MOVERS_SQL),
     (market.close_moving_average, market.CLOSE_MOVING_AVERAGE_SQL),
     (market.vwap_daily, market.VWAP_DAILY_SQL),
+    (market.triangular_arbitrage, market.TRIANGULAR_ARBITRAGE_SQL),
+    (market.coin_return_correlation, market.COIN_RETURN_CORRELATION_SQL),
+    (alerts.alert_outcomes, alerts.ALERT_OUTCOMES_SQL),
 ]
 
 
@@ -38,7 +41,7 @@ CASES = [
 def test_matches_reference(spark, job, sql, sf):
     d = sf_dir(sf)
     out = job(spark, d)
-    assert assert_same_rows(out, duck(d), sql, rel=1e-8) >= 0
+    assert assert_same_rows(out, duck(d), sql, rel=1e-8) > 0
 
 
 @pytest.mark.parametrize("job,sql", CASES[:11], ids=[c[0].__name__ for c in CASES[:11]])

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions.exact import mean_from_units, unit_sum
-from tickforge.functions.grid import bucket_end, instant_literal, period_micros, utc_date
+from tickforge.functions.grid import (
+    MICROS_PER_HOUR, bucket_end, instant_literal, period_micros, utc_date,
+)
 from tickforge.operators.candles import order_key
 from tickforge.operators.periods import PRICE_SCALE
 from tickforge.schema import SERIES
@@ -129,3 +131,54 @@ def vwap_daily(ticks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
             .groupBy(*keys, utc_date("timestamp").alias("day"))
             .agg(F.count(F.lit(1)).alias("ticks"), F.sum(p * v).alias("_pv"), F.sum(v).alias("_v"))
             .select(*keys, "day", "ticks", (F.col("_pv") / F.col("_v")).alias("vwap")))
+
+
+def triangular_arbitrage(ticks: DataFrame, period="5 minutes") -> DataFrame:
+    """Gain of every round trip through three assets on one market, per period.
+
+    A pair's price is the mean of its positive prices in the period; a pair quoted
+    only the other way round counts with the inverse.  Round trips start at the
+    smallest name, so each direction is one row.
+    """
+    place = ["market_name", "as_of"]
+    prices = (ticks.where(F.col("market_name").isNotNull() & (F.col("last_price") > 0))
+              .groupBy("market_name", "base", "target",
+                       bucket_end("timestamp", period_micros(period)).alias("as_of"))
+              .agg(mean_from_units(unit_sum(F.col("last_price"), PRICE_SCALE), F.count("last_price"),
+                                   PRICE_SCALE).alias("price")))
+    no_price = F.lit(None).cast("double")
+    ways = F.explode(F.array(*[
+        F.struct(x.alias("x"), y.alias("y"), own.alias("own"), inverse.alias("inverse"))
+        for x, y, own, inverse in (
+            (F.col("base"), F.col("target"), F.col("price"), no_price),
+            (F.col("target"), F.col("base"), no_price, 1 / F.col("price")))]))
+    rates = (prices.where("base <> target").select(*place, ways.alias("w")).select(*place, "w.*")
+             .groupBy(*place, "x", "y")
+             .agg(F.coalesce(F.max("own"), F.max("inverse")).alias("rate")))
+
+    def leg(start: str, end: str) -> DataFrame:
+        return rates.select(*place, F.col("x").alias(start), F.col("y").alias(end),
+                            F.col("rate").alias(start + end))
+
+    return (leg("a", "b").where("a < b")
+            .join(leg("b", "c"), [*place, "b"]).where("a < c")
+            .join(leg("c", "a"), [*place, "c", "a"])
+            .select(*place, "a", "b", "c", (F.col("ab") * F.col("bc") * F.col("ca")).alias("gain")))
+
+
+def coin_return_correlation(ticks: DataFrame) -> DataFrame:
+    """Correlation of the hourly USD returns of every two coins, over the hours both have one."""
+    hourly = usd_price_index(ticks, "1 hour").where("coin_id is not null and usd_index > 0")
+    order = Window.partitionBy("coin_id").orderBy("as_of")
+    adjacent = F.unix_micros("as_of") - F.lag(F.unix_micros("as_of")).over(order) == MICROS_PER_HOUR
+    returns = (hourly.withColumn("r", F.when(adjacent, F.ln(
+        F.col("usd_index") / F.lag("usd_index").over(order)))).where("r is not null"))
+    a = returns.select("as_of", F.col("coin_id").alias("coin_a"), F.col("r").alias("ra"))
+    b = returns.select("as_of", F.col("coin_id").alias("coin_b"), F.col("r").alias("rb"))
+    varies = [F.max(r) - F.min(r) > 1e-12 for r in ("ra", "rb")]
+    return (a.join(b, "as_of").where("coin_a < coin_b").groupBy("coin_a", "coin_b")
+            .agg(F.count(F.lit(1)).alias("hours"),
+                 F.when(varies[0] & varies[1], F.try_divide(
+                     F.covar_pop("ra", "rb"), F.stddev_pop("ra") * F.stddev_pop("rb")))
+                 .alias("correlation"))
+            .where("hours >= 2"))

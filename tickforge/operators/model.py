@@ -2,14 +2,13 @@
 
 Abnormal prints stand out against recent price levels.  Each tick is
 compared with the mean log price of its series, and its USD price with the
-mean log USD price of its coin across all markets, in the previous grid
-bucket at several scales (1 minute to 1 day): those
-buckets end at or before the start of the tick's own bucket, so every
-feature comes from strictly earlier ticks or from the tick itself, and no
-label of a scored tick is ever read.  Bucket means are aggregates joined
-back on (series, bucket), so the work is a few shuffles of pruned columns
-with no per-series ordering.  A logistic regression from Spark ML turns the
-features into a score in [0, 1].
+mean log USD price of its coin across all markets, over spans of 1 minute to 1
+day that end where the tick's own minute begins.  So every feature comes from
+strictly earlier ticks or from the tick itself, and no label of a scored tick is
+ever read.  Ticks are summed up once per minute; windows over these sums, whose
+number depends on the length of the history and not on the ticks, give the means
+at all scales, and one join each for series and coins brings them back.  A
+logistic regression from Spark ML turns the features into a score in [0, 1].
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions.grid import (
@@ -34,11 +33,32 @@ SCALES = {"m1": MICROS_PER_MINUTE, "m5": 5 * MICROS_PER_MINUTE,
 COIN_SCALES = {"m5": 5 * MICROS_PER_MINUTE, "h1": MICROS_PER_HOUR, "d1": MICROS_PER_DAY}
 
 
+def earlier_means(base: DataFrame, keys: Sequence[str], scales: dict[str, int],
+                  values: dict[str, str]) -> DataFrame:
+    """Per key and minute: means of ``values`` over each span that ends as the minute begins."""
+    sums = base.groupBy(*keys, "_minute").agg(
+        *[f(v).alias(f"{name}_{v}") for v in values for name, f in (("s", F.sum), ("n", F.count))])
+    order = Window.partitionBy(*keys).orderBy("_minute")
+    return sums.select(
+        *[F.col(k).alias(f"_r{k}") for k in keys], F.col("_minute").alias("_r_minute"),
+        *[F.try_divide(F.sum(f"s_{v}").over(order.rangeBetween(-us, -1)),
+                       F.sum(f"n_{v}").over(order.rangeBetween(-us, -1))).alias(f"{to}_{name}")
+          for v, to in values.items() for name, us in scales.items()])
+
+
+def _with_means(ticks: DataFrame, means: DataFrame, keys: Sequence[str]) -> DataFrame:
+    same = F.col("_minute") == F.col("_r_minute")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_r{k}"))
+    return ticks.join(means, same).drop("_r_minute", *[f"_r{k}" for k in keys])
+
+
 def anomaly_features(ticks: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Per tick: distance of its log price from earlier bucket means, plus its own quote."""
+    """Per tick: distance of its log price from earlier means, plus its own quote."""
     keys = list(keys)
     base = ticks.select(
         "id", *keys, "timestamp", "is_anomaly",
+        bucket_start_micros("timestamp", MICROS_PER_MINUTE).alias("_minute"),
         F.when(F.col("last_price") > 0, F.ln(F.col("last_price").cast("double"))).alias("_lp"),
         F.col("volume").cast("double").alias("_vol"),
         F.col("bid_ask_spread_percentage").cast("double").alias("_spread"),
@@ -47,27 +67,9 @@ def anomaly_features(ticks: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
         "coin_id",
         F.when(F.col("converted_last_usd") > 0,
                F.ln(F.col("converted_last_usd").cast("double"))).alias("_lu"))
-    feats = base
-    for name, us in COIN_SCALES.items():
-        bucket = bucket_start_micros("timestamp", us)
-        means = (base.where(F.col("_lu").isNotNull())
-                 .groupBy("coin_id", (bucket + F.lit(us)).alias(f"_c_{name}"))
-                 .agg(F.avg("_lu").alias(f"_u_{name}")))
-        left = feats.withColumn(f"_c_{name}", bucket).alias("l")
-        cond = [F.col("l.coin_id").eqNullSafe(F.col("r.coin_id")),
-                F.col(f"l._c_{name}") == F.col(f"r._c_{name}")]
-        feats = left.join(means.alias("r"), cond, "left").select("l.*", F.col(f"r._u_{name}"))
-    for name, us in SCALES.items():
-        bucket = bucket_start_micros("timestamp", us)
-        means = (base.where(F.col("_lp").isNotNull())
-                 .groupBy(*keys, (bucket + F.lit(us)).alias(f"_b_{name}"))
-                 .agg(F.avg("_lp").alias(f"_m_{name}"), F.avg("_vol").alias(f"_v_{name}")))
-        left = feats.withColumn(f"_b_{name}", bucket).alias("l")
-        right = means.alias("r")
-        cond = ([F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
-                + [F.col(f"l._b_{name}") == F.col(f"r._b_{name}")])
-        feats = left.join(right, cond, "left").select(
-            "l.*", F.col(f"r._m_{name}"), F.col(f"r._v_{name}"))
+    feats = _with_means(base, earlier_means(base, keys, SCALES, {"_lp": "_m", "_vol": "_v"}), keys)
+    feats = _with_means(feats, earlier_means(base, ["coin_id"], COIN_SCALES, {"_lu": "_u"}),
+                        ["coin_id"])
     cols = []
     for name in COIN_SCALES:
         dev = F.abs(F.col("_lu") - F.col(f"_u_{name}"))

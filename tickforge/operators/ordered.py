@@ -17,6 +17,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +27,15 @@ from tickforge.operators.candles import order_key
 from tickforge.schema import SERIES
 
 
+#: Most rows of a segment, give or take the error of sampling; a window scans one at a time.
+SEGMENT_ROWS = 1 << 20
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, df.count() // SEGMENT_ROWS + 1)
 
 
 def range_segments(df: DataFrame, sort_cols: Sequence[str], partitions: int | None = None,
@@ -146,15 +153,14 @@ def _local_ewma(prices: np.ndarray, alpha: float) -> np.ndarray:
     return out
 
 
-def _segment_key_change(pdf: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
-    change = np.zeros(len(pdf), dtype=bool)
-    if len(pdf):
-        change[0] = True
-    for k in keys:
-        s = pdf[k]
-        isnull = s.isna().to_numpy()
-        vals = s.fillna("").astype(str).to_numpy()
-        change[1:] |= (isnull[1:] != isnull[:-1]) | (vals[1:] != vals[:-1])
+def _new_series(columns: Sequence[pa.Array]) -> np.ndarray:
+    """Whether each row's key differs from the row before; the first one counts as new."""
+    change = np.zeros(len(columns[0]), dtype=bool)
+    change[0] = True
+    for c in columns:
+        null = c.is_null().to_numpy(zero_copy_only=False)
+        other = pc.fill_null(pc.not_equal(c[1:], c[:-1]), False).to_numpy(zero_copy_only=False)
+        change[1:] |= other | (null[1:] != null[:-1])
     return change
 
 
@@ -179,19 +185,19 @@ def ewma_price(ticks: DataFrame, alpha: float = 0.1, keys: Sequence[str] = SERIE
     ship_by_value(__name__)
     keys = list(keys)
     base = (ticks.where(F.col("last_price").isNotNull())
-            .select("id", *keys, "timestamp", "last_price"))
+            .select("id", *keys, "timestamp", "last_price",
+                    F.col("last_price").cast("double").alias("_p")))
     rows = (range_segments(base, [*keys, "timestamp", "id"], partitions)
             .sortWithinPartitions(*keys, "timestamp", "id"))
 
     def scan(batches):
         carry_key, carry_e, carry_m = None, 0.0, 0
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            p = pdf["last_price"].astype(float).to_numpy()
-            starts = _segment_key_change(pdf, keys)
-            if carry_key is not None and _row_key(pdf, keys, 0) == carry_key:
-                starts[0] = False
+            p, columns = batch.column("_p").to_numpy(), [batch.column(k) for k in keys]
+            starts = _new_series(columns)
+            starts[0] = carry_key != [c[0].as_py() for c in columns]
             e = np.empty(len(p))
             m = np.empty(len(p), dtype=np.int64)
             bounds = sorted({0, *np.flatnonzero(starts).tolist(), len(p)})
@@ -202,17 +208,18 @@ def ewma_price(ticks: DataFrame, alpha: float = 0.1, keys: Sequence[str] = SERIE
                 else:
                     e[a:b] = _local_ewma(p[a:b], alpha)
                     m[a:b] = np.arange(1, b - a + 1)
-            carry_key = _row_key(pdf, keys, len(p) - 1)
+            carry_key = [c[-1].as_py() for c in columns]
             carry_e, carry_m = float(e[-1]), int(m[-1])
-            yield pdf.assign(_e=e, _m=m)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(e), pa.array(m)],
+                                             names=[*batch.schema.names, "_e", "_m"])
 
     out_schema = T.StructType(rows.schema.fields + [
         T.StructField("_e", T.DoubleType()), T.StructField("_m", T.LongType())])
-    scanned = materialize(rows.mapInPandas(scan, schema=out_schema))
+    scanned = materialize(rows.mapInArrow(scan, out_schema))
     key = order_key()
     segs = (scanned.groupBy(*keys, "_seg")
             .agg(F.count(F.lit(1)).alias("_n"),
-                 F.min_by(F.col("last_price").cast("double"), key).alias("_p1"),
+                 F.min_by("_p", key).alias("_p1"),
                  F.max_by("_e", key).alias("_elast")))
     q = 1.0 - alpha
 
@@ -233,7 +240,3 @@ def ewma_price(ticks: DataFrame, alpha: float = 0.1, keys: Sequence[str] = SERIE
     ewma = F.col("r._e") + F.pow(F.lit(q), F.col("r._m")) * (F.col("c._c") - F.col("c._p1"))
     return joined.select("r.id", *[F.col(f"r.{k}") for k in keys], "r.timestamp",
                          "r.last_price", ewma.alias("ewma"))
-
-
-def _row_key(pdf: pd.DataFrame, keys: Sequence[str], i: int) -> tuple:
-    return tuple(None if pd.isna(pdf[k].iat[i]) else pdf[k].iat[i] for k in keys)

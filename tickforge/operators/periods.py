@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions.exact import (
@@ -235,3 +235,36 @@ def period_change_by_join(ticks: DataFrame, as_of: dt.datetime | int, period="5
         *[F.col(f"_sp_{m}") for m in ("p", "v")],
         *[F.coalesce(F.col(f"_np_{m}"), F.lit(0)).alias(f"_np_{m}") for m in ("p", "v")])
     return finish_stats(joined.withColumn("as_of", instant_literal(t)), keys, threshold)
+
+
+def alert_outcomes(ticks: DataFrame, alerts: DataFrame, period="5 minutes", horizon="1 hour",
+                   keys: Sequence[str] = SERIES) -> DataFrame:
+    """How the mean that raised each alert moved on within ``horizon``, a multiple of ``period``.
+
+    Windows run over one row per series and period, never over ticks.
+    """
+    p, h = period_micros(period), period_micros(horizon)
+    if h % p:
+        raise ValueError("the horizon must be a multiple of the period")
+    later = Window.partitionBy(*keys).orderBy(F.unix_micros("start")).rangeBetween(p, h)
+    following = {}
+    for m in ("p", "v"):
+        following[f"l_{m}"] = F.struct(
+            *[F.sum(F.col(f"s_{m}")[part]).over(later).alias(part) for part in ("hi", "lo")])
+        following[f"ln_{m}"] = F.coalesce(F.sum(f"n_{m}").over(later), F.lit(0))
+    sums = period_parts(ticks, p, keys).withColumns(following)
+    same = F.col("as_of") == F.timestamp_micros(F.unix_micros("start") + p)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    joined = alerts.join(sums.withColumnsRenamed({k: f"_{k}" for k in keys}), same)
+
+    def of_kind(make) -> Column:
+        return F.when(F.col("kind") == "price", make("p", PRICE_SCALE)).otherwise(
+            make("v", VOLUME_SCALE))
+
+    value = of_kind(lambda m, scale: mean_from_units(F.col(f"l_{m}"), F.col(f"ln_{m}"), scale))
+    change = of_kind(lambda m, _: percent_change(
+        F.col(f"l_{m}"), F.col(f"ln_{m}"), F.col(f"s_{m}"), F.col(f"n_{m}"), F.lit(True)))
+    return joined.select(*alerts.columns, value.alias("later_value"), change.alias("later_change")
+                         ).withColumn("continued", F.signum("later_change") * F.signum(
+                             "percent_change") > 0)

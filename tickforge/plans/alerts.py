@@ -82,6 +82,13 @@ def alert_history(spark: SparkSession, data_dir: str, period=FIVE_MINUTES,
     return periods.alert_rows(period_change_history(spark, data_dir, period, threshold))
 
 
+def alert_outcomes(spark: SparkSession, data_dir: str, period=FIVE_MINUTES, threshold=2,
+                   horizon="1 hour") -> DataFrame:
+    """Whether each past alert's price or volume moved on or turned back afterwards."""
+    return periods.alert_outcomes(read_ticks(spark, data_dir),
+                                  alert_history(spark, data_dir, period, threshold), period, horizon)
+
+
 def alert_counts_daily(spark: SparkSession, data_dir: str, period=FIVE_MINUTES,
                        threshold=2) -> DataFrame:
     """Per series and day: periods evaluated, alerts raised, NULL changes."""
@@ -275,3 +282,16 @@ GROUP BY ALL"""
 # Means over the current and the previous 5-minute period.
 CURRENT_PERIOD_AVG_SQL = _means_sql(_P5, 0, "")
 PREVIOUS_PERIOD_AVG_SQL = _means_sql(2 * _P5, _P5, "_prev")
+# Each alert with the mean of the hour after it.
+ALERT_OUTCOMES_SQL = "WITH " + _HISTORY + ",\n" + _ALERTS + """,
+later AS (SELECT a.*, avg(CASE WHEN kind = 'price' THEN CAST(t.last_price AS DECIMAL(30,8))
+                               ELSE t.volume END) AS later_value
+          FROM alerts a LEFT JOIN ticks t
+            ON a.base = t.base AND a.target = t.target
+            AND a.market_name IS NOT DISTINCT FROM t.market_name
+            AND t."timestamp" >= a.as_of AND t."timestamp" < a.as_of + INTERVAL 1 HOUR
+          GROUP BY ALL)
+SELECT *, 100 * (later_value - avg_value) / nullif(avg_value, 0) AS later_change,
+       sign(100 * (later_value - avg_value) / nullif(avg_value, 0)) * sign(percent_change) > 0
+         AS continued
+FROM later"""

@@ -72,6 +72,16 @@ def vwap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.vwap_daily(read_ticks(spark, data_dir))
 
 
+def triangular_arbitrage(spark: SparkSession, data_dir: str, period="5 minutes") -> DataFrame:
+    """Round trips through three assets on one market, with what they would gain."""
+    return market.triangular_arbitrage(read_ticks(spark, data_dir), period)
+
+
+def coin_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the hourly USD prices of every two coins move together."""
+    return market.coin_return_correlation(read_ticks(spark, data_dir))
+
+
 def _daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles(read_ticks(spark, data_dir))
 
@@ -202,3 +212,30 @@ VWAP_DAILY_SQL = f"""
 SELECT base, target, market_name, {_DAY} AS day, count(*) AS ticks,
        sum(CAST(last_price AS DOUBLE) * CAST(volume AS DOUBLE)) / sum(CAST(volume AS DOUBLE)) AS vwap
 FROM ticks WHERE last_price IS NOT NULL AND volume > 0 GROUP BY ALL"""
+
+# Round trips a-b-c-a on one market and period, from pair prices and their inverses.
+TRIANGULAR_ARBITRAGE_SQL = f"""
+WITH p AS (SELECT market_name, {_END5} AS as_of, base, target, avg(last_price) AS price
+           FROM ticks WHERE market_name IS NOT NULL AND last_price > 0 GROUP BY ALL),
+r AS (SELECT market_name, as_of, base AS x, target AS y, price AS rate FROM p
+      UNION ALL
+      SELECT market_name, as_of, target, base, 1 / price FROM p
+      WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.market_name = p.market_name
+                        AND q.as_of = p.as_of AND q.base = p.target AND q.target = p.base))
+SELECT market_name, as_of, ab.x AS a, ab.y AS b, bc.y AS c, ab.rate * bc.rate * ca.rate AS gain
+FROM r ab JOIN r bc USING (market_name, as_of) JOIN r ca USING (market_name, as_of)
+WHERE ab.y = bc.x AND bc.y = ca.x AND ca.y = ab.x AND ab.x < ab.y AND ab.x < bc.y AND ab.y <> bc.y"""
+
+# Correlation of two coins' hourly log returns.
+COIN_RETURN_CORRELATION_SQL = f"""
+WITH i AS (SELECT coin_id, epoch_us("timestamp") // 3600000000 AS h,
+             sum(CAST(converted_volume_usd AS DOUBLE) * CAST(converted_last_usd AS DOUBLE))
+               / sum(CAST(converted_volume_usd AS DOUBLE)) AS x
+           FROM ticks WHERE converted_last_usd IS NOT NULL AND converted_volume_usd > 0
+             AND coin_id IS NOT NULL GROUP BY ALL HAVING x > 0),
+r AS (SELECT i.coin_id, i.h, ln(i.x / j.x) AS r
+      FROM i JOIN i j ON i.coin_id = j.coin_id AND i.h = j.h + 1)
+SELECT a.coin_id AS coin_a, b.coin_id AS coin_b, count(*) AS hours,
+  CASE WHEN max(a.r) - min(a.r) > 1e-12 AND max(b.r) - min(b.r) > 1e-12
+       THEN corr(a.r, b.r) END AS correlation
+FROM r a JOIN r b ON a.h = b.h AND a.coin_id < b.coin_id GROUP BY ALL HAVING count(*) >= 2"""
