@@ -32,6 +32,7 @@ CASES = [
     (market.vwap_daily, market.VWAP_DAILY_SQL),
     (market.triangular_arbitrage, market.TRIANGULAR_ARBITRAGE_SQL),
     (market.coin_return_correlation, market.COIN_RETURN_CORRELATION_SQL),
+    (market.trend_backtest, market.TREND_BACKTEST_SQL),
     (alerts.alert_outcomes, alerts.ALERT_OUTCOMES_SQL),
 ]
 

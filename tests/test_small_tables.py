@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 
 from tickforge.functions.grid import to_micros
-from tickforge.operators import market, ordered, periods, quality
+from tickforge.operators import indicators, market, ordered, periods, quality
+from tickforge.operators.candles import candles
 from tickforge.schema import TICK_SCHEMA
 
 
@@ -95,3 +96,21 @@ def test_late_ticks_and_volatility(spark):
     assert [(r.id, r.lateness_seconds) for r in late] == [(3, 3600.0)]
     vol = ordered.realized_volatility_daily(table, partitions=3).first()
     assert (vol.returns, vol.realized_vol) == (2, pytest.approx(math.sqrt(2) * math.log(2)))
+
+
+def test_backtest_holds_only_above_the_average(spark):
+    closes = {1: 10, 2: 20, 3: 10, 4: None, 5: 30, 7: 15, 8: 0, 9: 60}
+    rows = [dict(timestamp=at(1, day=d), last_price=p) for d, p in closes.items()]
+    rows.append(dict(timestamp=at(1), last_price=5, market_name="one day"))
+    got = indicators.trend_backtest(candles(ticks(spark, *rows))).collect()
+    # Held from 20 to 10 and from 30 to 15; out of the market for all other steps.
+    assert [(r.market_name, r.steps, r.steps_held) for r in got] == [("M", 5, 2)]
+    assert (got[0].strategy_growth, got[0].hold_growth, got[0].worst_dip) == pytest.approx(
+        (0.25, 6.0, 0.25))
+
+
+def test_backtest_compares_tiny_prices_exactly(spark):
+    prices = ["0.00000001", "0.00000002", "0.00000002", "0.00000001"]
+    rows = [dict(timestamp=at(1, day=d), last_price=p) for d, p in enumerate(prices, start=1)]
+    got = indicators.trend_backtest(candles(ticks(spark, *rows))).first()
+    assert (got.steps, got.steps_held, got.strategy_growth) == (3, 2, pytest.approx(0.5))

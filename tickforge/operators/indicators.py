@@ -54,6 +54,35 @@ def close_moving_average(candle_rows: DataFrame, days: int = 7,
                       F.count("close_price").over(w).cast("int").alias("days_used"))
 
 
+def trend_backtest(candle_rows: DataFrame, days: int = 7,
+                   keys: Sequence[str] = SERIES) -> DataFrame:
+    """Growth of holding a series only from closes above their ``days``-day average.
+
+    A step leads from one positive close to the next; missing days are skipped.
+    Worth starts at 1 and changes in held steps only.  ``worst_dip`` is its lowest
+    ratio to its highest value so far.
+    """
+    order = Window.partitionBy(*keys).orderBy("_d")
+    recent = order.rangeBetween(-(days - 1), 0)
+    close = F.col("close_price")
+    # A narrow count keeps all decimals of the product.
+    counted = F.count("close_price").over(recent).cast("decimal(9,0)")
+    above = close * counted > F.sum("close_price").over(recent)
+    steps = (candle_rows.select(*keys, "close_price", _day_index().alias("_d"))
+             .withColumn("_held", above).where(close > 0)
+             .withColumn("_step", F.ln(F.lead(close.cast("double")).over(order)
+                                       / close.cast("double")))
+             .where(F.col("_step").isNotNull())
+             .withColumn("_own", F.when(F.col("_held"), F.col("_step")).otherwise(0.0))
+             .withColumn("_worth", F.sum("_own").over(order))
+             .withColumn("_peak", F.greatest(F.lit(0.0), F.max("_worth").over(order))))
+    return steps.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("int").alias("steps"),
+        F.count_if("_held").cast("int").alias("steps_held"),
+        F.exp(F.sum("_own")).alias("strategy_growth"), F.exp(F.sum("_step")).alias("hold_growth"),
+        F.exp(F.min(F.col("_worth") - F.col("_peak"))).alias("worst_dip"))
+
+
 def _wilder_rsi(periods: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_d")

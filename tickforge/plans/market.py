@@ -101,6 +101,11 @@ def close_moving_average(spark: SparkSession, data_dir: str, days: int = 7) -> D
     return indicators.close_moving_average(_daily_candles(spark, data_dir), days)
 
 
+def trend_backtest(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Holding each series only above its moving average, against always holding it."""
+    return indicators.trend_backtest(_daily_candles(spark, data_dir), days)
+
+
 def rsi_daily(spark: SparkSession, data_dir: str, periods: int = 14) -> DataFrame:
     """Fourteen-period RSI of daily closes with Wilder's smoothing."""
     return indicators.rsi_daily(_daily_candles(spark, data_dir), periods)
@@ -239,3 +244,24 @@ SELECT a.coin_id AS coin_a, b.coin_id AS coin_b, count(*) AS hours,
   CASE WHEN max(a.r) - min(a.r) > 1e-12 AND max(b.r) - min(b.r) > 1e-12
        THEN corr(a.r, b.r) END AS correlation
 FROM r a JOIN r b ON a.h = b.h AND a.coin_id < b.coin_id GROUP BY ALL HAVING count(*) >= 2"""
+
+# Growth from held steps between positive closes, and the deepest fall from a peak.
+TREND_BACKTEST_SQL = f"""
+WITH {_CANDLES},
+m AS (SELECT *, close_price * CAST(count(close_price) OVER w AS DECIMAL(9,0))
+             > sum(close_price) OVER w AS held
+      FROM candles WINDOW w AS (PARTITION BY base, target, market_name ORDER BY d
+                                RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)),
+s AS (SELECT *, CAST(lead(close_price) OVER (PARTITION BY base, target, market_name ORDER BY d)
+                     AS DOUBLE) / CAST(close_price AS DOUBLE) AS step
+      FROM m WHERE close_price > 0),
+g AS (SELECT *, product(CASE WHEN held THEN step ELSE 1 END) OVER (
+        PARTITION BY base, target, market_name ORDER BY d) AS worth
+      FROM s WHERE step IS NOT NULL),
+p AS (SELECT *, greatest(1, max(worth) OVER (PARTITION BY base, target, market_name ORDER BY d))
+        AS peak FROM g)
+SELECT base, target, market_name, CAST(count(*) AS INTEGER) AS steps,
+  CAST(count(*) FILTER (held) AS INTEGER) AS steps_held,
+  product(CASE WHEN held THEN step ELSE 1 END) AS strategy_growth, product(step) AS hold_growth,
+  min(worth / peak) AS worst_dip
+FROM p GROUP BY ALL"""
