@@ -50,9 +50,15 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each document's tokens lie in training sequences."""
-    pieces = packing.token_pieces(docs, vocabulary("word_bpe_49k.json", None), with_ids=False)
-    return packing.pack_pieces(pieces.checkpoint())
+    """Each document's tokens and where they lie in training sequences.
+
+    ``packing.join_sequences`` turns the result into one row per sequence.
+    Only lengths are needed for packing, so the tokens are joined on afterwards.
+    """
+    pieces = packing.token_pieces(docs, vocabulary("word_bpe_49k.json", None)).withColumn(
+        "row", F.monotonically_increasing_id()).checkpoint()
+    places = packing.pack_pieces(pieces.drop("ids"))
+    return places.join(pieces.select("row", "ids"), "row").drop("row")
 
 
 STAGES = [

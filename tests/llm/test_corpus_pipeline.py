@@ -3,6 +3,10 @@
 import os
 
 import corpus_pipeline
+from tokenizers import Tokenizer
+
+from tickforge.llm import packing
+from tickforge.llm.queries import vocabulary
 
 
 def test_stages_keep_columns_and_act(spark):
@@ -22,8 +26,15 @@ def test_stages_keep_columns_and_act(spark):
         if name == "secret scans":
             third = docs.where("doc_id = 3").first()
             assert "made-up" not in third.text and third.n_chars == len(third.text)
+        if name == "source mixing":
+            texts = [r.text for r in docs.collect()]
     assert [ids for _, ids in seen[:3]] == [[1, 1, 2, 3], [1, 3], [1, 3]]
     assert docs.where("offset = 0").count() == docs.select("sequence_id").distinct().count()
+    tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json", None))
+    expected = [tokenizer.encode(x, add_special_tokens=False).ids + [1] for x in texts]
+    assert sorted(r.ids for r in docs.collect()) == sorted(expected)
+    sequences = [r.tokens for r in packing.join_sequences(docs).collect()]
+    assert sum(map(len, sequences)) == sum(map(len, expected)) and max(map(len, sequences)) <= 4096
 
 
 def test_whole_run(spark):
