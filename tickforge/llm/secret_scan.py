@@ -51,21 +51,29 @@ def find_secrets(text: str, count_tokens: Callable[[str], int],
                  max_chars_per_token: float = 2.0) -> list[Span]:
     """Spans (kind, start, end) in code points, by start.
 
-    Within a kind, spans do not overlap.  A random string that a pattern has
-    found already gets no span of its own.
+    Within a kind, spans do not overlap.  A random string gets no span of its
+    own if patterns have found all of it already.
     """
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    patterned = list(spans)
+    patterned = sorted((a, b) for _, a, b in spans)
     for m in CANDIDATE.finditer(text):
         if (not KNOWN.fullmatch(m[0])
                 and len(m[0]) < max_chars_per_token * count_tokens(m[0])
-                and not any(a < m.end() and m.start() < b for _, a, b in patterned)):
+                and not covered(m.start(), m.end(), patterned)):
             spans.append(("random", *m.span()))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def covered(start: int, end: int, spans: list[tuple[int, int]]) -> bool:
+    """Whether ``spans``, in order, leave nothing of ``start`` to ``end`` free."""
+    for a, b in spans:
+        if a <= start < b:
+            start = b
+    return start >= end
+
+
 def redact(text: str, spans: list[Span], mask: str = "[secret]") -> str:
     """``text`` with ``mask`` in place of each run of overlapping spans."""
     parts, done = [], 0
