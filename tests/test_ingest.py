@@ -161,3 +161,9 @@ def test_matches_reference(spark, name, sql, sf):
 
     d = sf_dir(sf)
     assert assert_same_rows(getattr(plan, name)(spark, d), duck(d), sql) > 0
+
+
+def test_relational_table_does_not_cap_urls():
+    from tickforge.sources.jdbc import tick_table_ddl
+
+    assert "trade_url TEXT" in tick_table_ddl("ticks")

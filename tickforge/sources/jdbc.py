@@ -23,7 +23,7 @@ def tick_table_ddl(table: str) -> str:
     cols = ["id BIGINT NOT NULL PRIMARY KEY", "response_id BIGINT", "ticker_pos INTEGER"]
     for f in TICK_FIELDS:
         if f.kind == "string":
-            sql = f"VARCHAR({f.max_chars})" if f.max_chars else "VARCHAR(32000)"
+            sql = f"VARCHAR({f.max_chars})" if f.max_chars else "TEXT"
         elif f.kind == "decimal":
             sql = f"DECIMAL({f.precision},{f.scale})"
         elif f.kind == "time":
