@@ -22,10 +22,13 @@ KEPT_FROM_RESPONSE = [
 
 
 def archived_url(url: Column) -> Column:
-    """A URL without scheme and fragment, its host in lower case; NULL without ``://``."""
+    """A URL without scheme, default port and fragment, its host in lower case; NULL without ``://``."""
     rest = F.regexp_extract(url, "(?s)^.*?://[^/?#]*([^#]*)", 1)
+    scheme, host = F.lower(F.substring_index(url, "://", 1)), url_host(url)
+    host = (F.when(scheme == "http", F.regexp_replace(host, ":(80)?$", ""))
+            .when(scheme == "https", F.regexp_replace(host, ":(443)?$", "")).otherwise(host))
     return F.when(F.contains(url, F.lit("://")),
-                  F.concat(url_host(url), F.when(rest == "", "/").otherwise(rest)))
+                  F.concat(host, F.when(rest.startswith("/"), "").otherwise("/"), rest))
 
 
 def plain_headers(headers: Column) -> Column:
