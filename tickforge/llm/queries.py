@@ -6,13 +6,15 @@ folder named by the environment variable ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import (embedding_dedup, mixing, packing, quality_model, quality_rules,
-                           secret_scan, simhash, token_counts, url_filter)
+from tickforge.llm import (embedding_dedup, mixing, packing, periodic_runs, piece_codes,
+                           quality_model, quality_rules, secret_scan, simhash, token_counts,
+                           url_filter, vector_codes)
 
 #: Rules of the crawl policy: host with subdomains, start of the path, verdict.
 URL_RULES = [
@@ -91,3 +93,43 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near duplicates among all embeddings, by cosine."""
     return embedding_dedup.embedding_links(table(spark, data_dir, "embeddings"))
+
+
+def collapse_periodic_runs(documents: DataFrame) -> DataFrame:
+    """Periodic runs of every text: their number, the one repeated most, and digests.
+
+    The digests cover all runs and the text without their repeats.
+    """
+    found = periodic_runs.collapse_runs(documents)
+    # Runs come by start and period, so the first of equally repeated ones stays.
+    top = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run.length * best.period > best.length * run.period, run).otherwise(best))
+    listed = F.transform("runs", lambda x: F.concat(
+        F.concat_ws(",", x.start, x.length, x.period), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), top.start.alias("start"),
+        top.length.alias("length"), top.period.alias("period"),
+        F.floor(1000 * top.length / top.period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, and what the codes lose per label."""
+    rows, books = vector_codes.compress_vectors(table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    lost = rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return rows.join(lost, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def round_trip_texts(spark: SparkSession, data_dir: str,
+                     tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's subword ids and of the text they decode to."""
+    model = vocabulary("piece_bpe_32k.model", tokenizer_dir)
+    encoded = piece_codes.encode_texts(table(spark, data_dir, "documents"), model)
+    return piece_codes.decode_ids(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
