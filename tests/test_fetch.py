@@ -4,7 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from support import sf_dir
-from tickforge.plans.fetch import fetch_and_ingest, ticker_api_scan
+from tickforge.plans.fetch import ticker_api_scan
 from tickforge.sources.ticker_api import scan_ticker_api
 
 
@@ -55,20 +55,30 @@ def test_cut_off_response_is_an_error_row(monkeypatch):
     assert (status, body) == (None, None) and "IncompleteRead" in error
 
 
-def test_fetched_answers_reach_the_tick_table(spark, scratch):
-    d, now = sf_dir("sf0.01"), "2024-10-04T12:00:00+00:00"
-    coins = [r.coin_id for r in spark.read.parquet(f"{d}/coins.parquet").where("enabled").collect()]
-    for coin in coins[1:]:  # the first coin has no answer; the others' tickers are made up
-        ticker = {"base": coin, "target": "USD", "last": 1.5, "timestamp": now,
-                  "last_traded_at": now, "last_fetch_at": now}
-        with open(os.path.join(scratch, f"{coin}.json"), "w") as fh:
-            json.dump({"tickers": [ticker, ticker]}, fh)
-    for poll in (3, 4):
-        added = fetch_and_ingest(spark, d, f"{scratch}/store", "file://" + scratch + "/{coin}.json",
-                                 poll, retries=0)
-        assert {r.base for r in added.collect()} == set(coins[1:])
-    stored = spark.read.parquet(f"{scratch}/store/ticks")
-    assert stored.count() == stored.select("id").distinct().count() == 4 * (len(coins) - 1)
-    failed = spark.read.parquet(f"{scratch}/store/fetch_status").collect()
-    assert [(r.coin_id, r.poll_id) for r in sorted(failed, key=lambda r: r.poll_id)] == [
-        (coins[0], 3), (coins[0], 4)]
+def test_cut_off_error_answer_keeps_its_status(monkeypatch):
+    import http.client
+    import io
+    import urllib.error
+    import urllib.request
+
+    from tickforge.sources.ticker_api import fetch
+
+    class CutOff(io.BytesIO):
+        def read(self, *args):
+            raise http.client.IncompleteRead(b"{")
+
+    def error(url, timeout):
+        raise urllib.error.HTTPError(url, 503, "busy", {}, CutOff())
+
+    monkeypatch.setattr(urllib.request, "urlopen", error)
+    status, body, text = fetch("http://ticker.invalid/", 1.0)
+    assert (status, body) == (503, None) and "IncompleteRead" in text
+
+
+def test_poll_ids_that_would_not_fit():
+    import pytest
+
+    from tickforge.sources.ticker_api import TickerApiReader
+
+    with pytest.raises(ValueError, match="poll ids"):
+        TickerApiReader({"poll_id": "1700000000"})

@@ -176,8 +176,6 @@ def ewma_price(ticks: DataFrame, alpha: float = 0.1, keys: Sequence[str] = SERIE
     """
     from pyspark.sql import types as T
 
-    from tickforge.plans.common import join_small
-
     if not 0.0 < alpha <= 1.0:
         raise ValueError("alpha must lie in (0, 1]")
     from tickforge.session import ship_by_value
@@ -236,7 +234,7 @@ def ewma_price(ticks: DataFrame, alpha: float = 0.1, keys: Sequence[str] = SERIE
     carries = segs.groupBy(*keys).applyInPandas(stitch, seg_schema).alias("c")
     cond = ([F.col(f"r.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys]
             + [F.col("r._seg") == F.col("c._seg")])
-    joined = join_small(scanned.alias("r"), carries, cond, "left")
+    joined = scanned.alias("r").join(carries, cond, "left")
     ewma = F.col("r._e") + F.pow(F.lit(q), F.col("r._m")) * (F.col("c._c") - F.col("c._p1"))
     return joined.select("r.id", *[F.col(f"r.{k}") for k in keys], "r.timestamp",
                          "r.last_price", ewma.alias("ewma"))

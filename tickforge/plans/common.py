@@ -1,4 +1,4 @@
-"""Shared helpers for jobs: default instants and bounded broadcasts."""
+"""Shared helpers for jobs: default instants."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tickforge.functions.grid import period_micros
 
-# Rows a side may hold to be broadcast; larger sides are shuffled instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def latest_grid_instant(ticks: DataFrame, period="5 minutes") -> int:
     """End of the grid period that holds the latest tick, in epoch microseconds.
@@ -24,17 +21,3 @@ def latest_grid_instant(ticks: DataFrame, period="5 minutes") -> int:
         return p
     m = int(row["m"])
     return m - (m % p) + p
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join with ``small`` broadcast when it is proven to hold at most ``limit`` rows.
-
-    The row count is measured first (a bounded ``limit`` scan), so a side that
-    grows with the data falls back to a shuffle join, where adaptive
-    execution can still split skewed partitions.
-    """
-    n = small.limit(limit + 1).count()
-    if n <= limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)

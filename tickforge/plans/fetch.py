@@ -7,7 +7,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.plans.ingest import run_ingest
 from tickforge.session import run_dir
 from tickforge.sources.tables import read_coins
 from tickforge.sources.ticker_api import DEFAULT_URL, scan_ticker_api
@@ -29,18 +28,3 @@ def ticker_api_scan(spark: SparkSession, data_dir: str, url_template: str = DEFA
     (scan_ticker_api(spark, coins, poll, url_template, timeout, retries, backoff)
      .write.mode("append").parquet(path))
     return spark.read.parquet(path).where(F.col("poll_id") == poll)
-
-
-def fetch_and_ingest(spark: SparkSession, data_dir: str, store: str,
-                     url_template: str = DEFAULT_URL, poll_id: int | None = None,
-                     **fetch_options) -> DataFrame:
-    """One scheduled run: poll every enabled coin and add the accepted ticks to the store.
-
-    The raw answers land in ``store``/landing first, and ingest reads them there.
-    Coins without an answer are recorded in ``store``/fetch_status and don't stop
-    the others.  Returns the ticks that this run added.
-    """
-    landed = ticker_api_scan(spark, data_dir, url_template, poll_id, f"{store}/landing",
-                             **fetch_options)
-    return run_ingest(spark, landed, "poll", f"{store}/ticks", f"{store}/quarantine",
-                      f"{store}/fetch_status")

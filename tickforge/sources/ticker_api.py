@@ -34,22 +34,37 @@ class CoinPartition(InputPartition):
 
 
 def fetch(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
-    """One GET: ``(status, body, error)``."""
+    """One GET: ``(status, body, error)``; an answer that breaks off keeps its status."""
     import http.client
     import urllib.error
     import urllib.request
 
+    status = None
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            status = getattr(resp, "status", None) or 200
+        try:
+            resp = urllib.request.urlopen(url, timeout=timeout)
+        except urllib.error.HTTPError as exc:
+            resp = exc
+        status = resp.status or 200
+        with resp:
             return status, resp.read().decode("utf-8", errors="replace"), None
-    except urllib.error.HTTPError as exc:
-        body = exc.read().decode("utf-8", errors="replace") if exc.fp else None
-        return exc.code, body, None
     except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as exc:
         if "No such file" in str(exc) or isinstance(exc, FileNotFoundError):
             return 404, None, str(exc)
-        return None, None, f"{type(exc).__name__}: {exc}"
+        return status, None, f"{type(exc).__name__}: {exc}"
+
+
+def succeeded(status: int | None, body: str | None) -> bool:
+    """Whether the answer has status 200 and a JSON body."""
+    import json
+
+    if status != 200 or body is None:
+        return False
+    try:
+        json.loads(body)
+    except ValueError:
+        return False
+    return True
 
 
 class TickerApiReader(DataSourceReader):
@@ -60,7 +75,10 @@ class TickerApiReader(DataSourceReader):
         self.retries = int(options.get("retries", "2"))
         self.backoff = float(options.get("backoff", "1.0"))
         self.poll_id = int(options.get("poll_id", "0"))
-        # A response id holds 16 bits for the coin and 4 for the attempt.
+        # A response id holds 16 bits for the coin and 4 for the attempt, a tick id
+        # 20 more for the position, which leaves 23 for the poll.
+        if not 0 <= self.poll_id < 1 << 23:
+            raise ValueError("poll ids range from 0 to 8388607")
         if len(self.coins) > 1 << 16 or self.retries > 15:
             raise ValueError("response ids are unique for up to 65536 coins and 15 retries")
 
@@ -74,8 +92,7 @@ class TickerApiReader(DataSourceReader):
             fetched_at = dt.datetime.now(dt.timezone.utc)
             rid = (self.poll_id << 20) | (partition.index << 4) | attempt
             yield (rid, self.poll_id, partition.coin, status, fetched_at, body, error)
-            retryable = status is None or status == 429 or 500 <= status < 600
-            if not retryable or attempt == self.retries:
+            if succeeded(status, body) or attempt == self.retries:
                 return
             time.sleep(self.backoff * (2 ** attempt))
 

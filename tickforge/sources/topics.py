@@ -14,7 +14,8 @@ from tickforge.session import run_dir
 
 
 def publish(spark: SparkSession, messages: DataFrame, job: str,
-            out_path: str | None = None, brokers: str | None = None) -> DataFrame:
+            out_path: str | None = None, brokers: str | None = None,
+            mode: str = "append") -> DataFrame:
     frame = messages.select("topic", "key", "value")
     if brokers:
         (frame.write.format("kafka")
@@ -22,7 +23,7 @@ def publish(spark: SparkSession, messages: DataFrame, job: str,
          .save())
         return frame
     path = out_path or run_dir(spark, job)
-    frame.write.mode("append").partitionBy("topic").parquet(path)
+    frame.write.mode(mode).partitionBy("topic").parquet(path)
     return (spark.read.schema("topic string, key string, value string").parquet(path)
             .select("topic", "key", "value"))
 
