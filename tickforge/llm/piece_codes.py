@@ -23,7 +23,7 @@ MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 #: A word with the white space before it, or the white space that ends a text.
 MARKED_WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
 #: Characters of distinct words that a worker keeps before it starts a new table.
-TABLE_CHARS = 32 << 20
+TABLE_CHARS = 4 << 20
 
 
 def load_model(path: str):
