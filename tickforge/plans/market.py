@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tickforge.functions.grid import MICROS_PER_DAY, to_micros
-from tickforge.operators import indicators, market, ordered
+from tickforge.operators import indicators, market, ordered, valuation
 from tickforge.operators.candles import candles
 from tickforge.plans.common import latest_grid_instant
 from tickforge.sources.tables import read_ticks
@@ -72,6 +72,11 @@ def vwap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.vwap_daily(read_ticks(spark, data_dir))
 
 
+def usd_conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's USD price of each tick quoted in a coin, against that coin's own USD price."""
+    return valuation.usd_conversion_check(read_ticks(spark, data_dir))
+
+
 def triangular_arbitrage(spark: SparkSession, data_dir: str, period="5 minutes") -> DataFrame:
     """Round trips through three assets on one market, with what they would gain."""
     return market.triangular_arbitrage(read_ticks(spark, data_dir), period)
@@ -265,3 +270,17 @@ SELECT base, target, market_name, CAST(count(*) AS INTEGER) AS steps,
   product(CASE WHEN held THEN step ELSE 1 END) AS strategy_growth, product(step) AS hold_growth,
   min(worth / peak) AS worst_dip
 FROM p GROUP BY ALL"""
+# Each tick quoted in a coin, valued at the latest USD price of that coin.
+USD_CONVERSION_CHECK_SQL = """
+WITH rates AS (SELECT coin_id, "timestamp", max(id) AS rate_id, max_by(last_price, id) AS rate_usd
+               FROM ticks WHERE target = 'USD' AND last_price > 0 GROUP BY ALL),
+rated AS (SELECT t.id, rate_id, rate_usd,
+                 (epoch_us(t."timestamp") - epoch_us(r."timestamp")) / 1e6 AS rate_age_seconds,
+                 CAST(last_price AS DOUBLE) * CAST(rate_usd AS DOUBLE) AS expected_usd,
+                 converted_last_usd
+          FROM ticks t ASOF LEFT JOIN rates r
+            ON t.target_coin_id = r.coin_id AND t."timestamp" >= r."timestamp"
+          WHERE target_coin_id IS NOT NULL)
+SELECT id, rate_id, rate_usd, rate_age_seconds, expected_usd,
+       CAST(converted_last_usd AS DOUBLE) / nullif(expected_usd, 0) AS usd_ratio
+FROM rated"""
