@@ -103,7 +103,7 @@ def _close(a, b, rel):
             return False
         if math.isnan(x) or math.isnan(y):
             return math.isnan(x) and math.isnan(y)
-        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-12)
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-30)
     return a == b
 
 

@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tickforge.operators import periods
+from tickforge.plans import alerts
 from tickforge.schema import TICK_SCHEMA
 
 AS_OF = dt.datetime(2024, 10, 4, 12, 10)
@@ -76,7 +77,7 @@ def test_alert_flags_beyond_the_digits_of_a_decimal(spark):
     """Sums of 10^9 volumes of 5 * 10^21, one unit below, at and above a 2 % move."""
     from pyspark.sql import functions as F
 
-    from tickforge.functions.exact import BASE, change_alert, percent_change
+    from tickforge.functions.exact import BASE, change_alert, percent_change, products
 
     n, prev = 10 ** 9, 5 * 10 ** 29 * 10 ** 9
     sums = [prev * 102 // 100 + d for d in (-1, 0, 1)] + [prev * 98 // 100 + d for d in (-1, 0, 1)]
@@ -86,19 +87,23 @@ def test_alert_flags_beyond_the_digits_of_a_decimal(spark):
                                      "pl decimal(38,0), n long")
     cur = F.struct(F.col("ch").alias("hi"), F.col("cl").alias("lo"))
     old = F.struct(F.col("ph").alias("hi"), F.col("pl").alias("lo"))
-    args = (cur, F.col("n"), old, F.col("n"), F.lit(True))
+    args = (products(cur, F.col("n"), old, F.col("n")), F.col("n"), F.lit(True))
     got = df.select("k", change_alert(*args).alias("alert"), percent_change(*args).alias("pc"))
     got = sorted(got.collect())
     assert [r.alert for r in got] == [False, True, True, True, True, False]
     assert all(abs(abs(r.pc) - 2) < 1e-12 for r in got)
 
 
-def test_means_of_tiny_prices(spark):
+def test_means_of_tiny_prices(spark, scratch):
     recs = []
     for i, units_ in enumerate((1, 2, 2)):
         rec = {f.name: None for f in TICK_SCHEMA.fields}
         rec.update(id=i, base="S", target="USD", market_name="A", timestamp=CUR,
                    last_price=Decimal(units_).scaleb(-8), volume=Decimal(1))
         recs.append(tuple(rec[f.name] for f in TICK_SCHEMA.fields))
-    row = periods.trailing_avg(spark.createDataFrame(recs, TICK_SCHEMA), AS_OF).first()
-    assert abs(row.avg_price - 5e-8 / 3) < 1e-20
+    ticks = spark.createDataFrame(recs, TICK_SCHEMA)
+    assert abs(periods.trailing_avg(ticks, AS_OF).first().avg_price - 5e-8 / 3) < 1e-20
+    ticks.write.parquet(f"{scratch}/ticks.parquet")
+    for back, job in enumerate((alerts.current_period_avg, alerts.previous_period_avg)):
+        row = job(spark, scratch, AS_OF + back * dt.timedelta(minutes=5)).first()
+        assert abs(row[4] - 5e-8 / 3) < 1e-20

@@ -14,11 +14,12 @@ decimal scaled to an integer) and a count ``N``.  With ``c`` the current and
 Sums and products may exceed the 38 digits of a decimal.  Both are therefore
 kept in two parts, ``hi * BASE + lo``, each of which has room to spare, and
 compared part by part: the result is exact for any column that fits a decimal
-and up to 10^12 ticks.
+and up to 10^10 ticks per series and period.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -73,37 +74,41 @@ def threshold_ratio(threshold) -> tuple[int, int]:
     return frac.numerator, frac.denominator
 
 
-def percent_change(sc: Column, nc: Column, sp: Column, np_: Column,
-                   has_baseline: Column) -> Column:
-    """Percent change of the current mean over the previous one.
+def products(sc: Column, nc: Column, sp: Column, np_: Column, threshold=2) -> dict[str, Column]:
+    """What the comparisons below are made of: named high and low parts of exact products.
+
+    Kept as columns of their own, they are planned and computed once.  ``now`` lies
+    past ``above`` or ``below`` where the mean moved by the threshold.
+    """
+    tn, td = threshold_ratio(threshold)
+    pairs = {"cur": _times(sc, np_), "prev": _times(sp, nc), "now": _times(sc, np_ * F.lit(100 * td)),
+             "above": _times(sp, nc * F.lit(100 * td + tn)),
+             "below": _times(sp, nc * F.lit(100 * td - tn))}
+    return {f"{name}_{part}": x for name, pair in pairs.items() for part, x in zip(("hi", "lo"), pair)}
+
+
+def percent_change(of: Mapping[str, Column], nc: Column, has_baseline: Column) -> Column:
+    """Percent change of the current mean over the previous one, from their products.
 
     0 without a baseline; NULL when the current mean is NULL or the previous
     mean is 0; otherwise ``100 * (cur - prev) / prev``.
     """
-    (cur_hi, cur_lo), (prev_hi, prev_lo) = _times(sc, np_), _times(sp, nc)
-    value = (F.lit(100.0) * _double(cur_hi - prev_hi, cur_lo - prev_lo)
-             / _double(prev_hi, prev_lo))
+    value = (F.lit(100.0) * _double(of["cur_hi"] - of["prev_hi"], of["cur_lo"] - of["prev_lo"])
+             / _double(of["prev_hi"], of["prev_lo"]))
     return (F.when(~has_baseline, F.lit(0.0))
-            .when((nc == 0) | ((prev_hi == 0) & (prev_lo == 0)), F.lit(None).cast("double"))
+            .when((nc == 0) | ((of["prev_hi"] == 0) & (of["prev_lo"] == 0)), F.lit(None).cast("double"))
             .otherwise(value))
 
 
-def change_alert(sc: Column, nc: Column, sp: Column, np_: Column,
-                 has_baseline: Column, threshold=2) -> Column:
-    """True when ``|percent change| >= threshold``, decided exactly.
+def change_alert(of: Mapping[str, Column], nc: Column, has_baseline: Column) -> Column:
+    """True when ``|percent change| >= threshold``, decided exactly from the products.
 
     False without a baseline or when the change is NULL.
     """
-    tn, td = threshold_ratio(threshold)
-
-    def part(pair: tuple[Column, Column]) -> Column:
-        return F.struct(pair[0].alias("hi"), pair[1].alias("lo"))
-
-    current = part(_times(sc, np_ * F.lit(100 * td)))
-    above = part(_times(sp, nc * F.lit(100 * td + tn)))
-    below = part(_times(sp, nc * F.lit(100 * td - tn)))
+    now, above, below = (F.struct(of[f"{x}_hi"].alias("hi"), of[f"{x}_lo"].alias("lo"))
+                         for x in ("now", "above", "below"))
     # With a negative baseline the two limits change places.
-    test = F.when(above >= below, (current >= above) | (current <= below)).otherwise(
-        (current <= above) | (current >= below))
+    test = F.when(above >= below, (now >= above) | (now <= below)).otherwise(
+        (now <= above) | (now >= below))
     ok = has_baseline & (nc > 0) & (above != below)  # equal only if the baseline is 0
     return F.coalesce(ok & test, F.lit(False))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions.exact import (
-    change_alert, mean_from_units, percent_change, sum_of_sums, unit_sum,
+    change_alert, mean_from_units, percent_change, products, sum_of_sums, unit_sum,
 )
 from tickforge.functions.grid import (
     bucket_start_micros, instant_literal, period_micros, to_micros,
@@ -64,17 +64,21 @@ def finish_stats(agg: DataFrame, keys: Sequence[str], threshold=2) -> DataFrame:
     for k in keys:
         keys_known = keys_known & F.col(k).isNotNull()
 
+    made = {}
+    for name in ("p", "v"):
+        sums = [F.col(f"_{x}_{name}") for x in ("sc", "nc", "sp", "np")]
+        made |= {f"_{name}_{part}": x for part, x in products(*sums, threshold).items()}
+
     def measure(name, scale):
-        sc, nc = F.col(f"_sc_{name}"), F.col(f"_nc_{name}")
-        sp, np_ = F.col(f"_sp_{name}"), F.col(f"_np_{name}")
+        sc, nc, np_ = F.col(f"_sc_{name}"), F.col(f"_nc_{name}"), F.col(f"_np_{name}")
+        of = {x.removeprefix(f"_{name}_"): F.col(x) for x in made if x.startswith(f"_{name}_")}
         baseline = keys_known & (np_ > 0)
-        return (mean_from_units(sc, nc, scale),
-                percent_change(sc, nc, sp, np_, baseline),
-                change_alert(sc, nc, sp, np_, baseline, threshold))
+        return (mean_from_units(sc, nc, scale), percent_change(of, nc, baseline),
+                change_alert(of, nc, baseline))
 
     avg_p, pc_p, alert_p = measure("p", PRICE_SCALE)
     avg_v, pc_v, alert_v = measure("v", VOLUME_SCALE)
-    return (agg.where(F.col("_cur_ticks") > 0)
+    return (agg.where(F.col("_cur_ticks") > 0).withColumns(made)
             .select(*keys, "as_of",
                     avg_v.alias("avg_volume"), avg_p.alias("avg_last_price"),
                     pc_v.alias("percent_change_volume"),
@@ -264,7 +268,8 @@ def alert_outcomes(ticks: DataFrame, alerts: DataFrame, period="5 minutes", hori
 
     value = of_kind(lambda m, scale: mean_from_units(F.col(f"l_{m}"), F.col(f"ln_{m}"), scale))
     change = of_kind(lambda m, _: percent_change(
-        F.col(f"l_{m}"), F.col(f"ln_{m}"), F.col(f"s_{m}"), F.col(f"n_{m}"), F.lit(True)))
+        products(F.col(f"l_{m}"), F.col(f"ln_{m}"), F.col(f"s_{m}"), F.col(f"n_{m}")),
+        F.col(f"ln_{m}"), F.lit(True)))
     return joined.select(*alerts.columns, value.alias("later_value"), change.alias("later_change")
                          ).withColumn("continued", F.signum("later_change") * F.signum(
                              "percent_change") > 0)

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickforge.functions.exact import mean_from_units
 from tickforge.functions.grid import MICROS_PER_DAY, period_micros, to_micros
 from tickforge.operators import periods
 from tickforge.operators.candles import latest_insert_per_time
@@ -118,13 +119,12 @@ def _period_means(spark, data_dir, as_of, period, back: int, suffix: str) -> Dat
     ticks = _stat_ticks(spark, data_dir)
     t = _instant(ticks, as_of, period)
     p = period_micros(period)
-    from tickforge.functions.grid import instant_literal
-
-    window = ticks.where((F.col("timestamp") >= instant_literal(t - (back + 1) * p))
-                         & (F.col("timestamp") < instant_literal(t - back * p)))
-    return (window.groupBy(*SERIES)
-            .agg(F.avg("volume").cast("double").alias(f"avg_volume{suffix}"),
-                 F.avg("last_price").cast("double").alias(f"avg_last_price{suffix}")))
+    sums = periods.period_sums(ticks, t - (back + 1) * p, t - back * p)
+    return sums.select(
+        *SERIES, mean_from_units(F.col("_sc_v"), F.col("_nc_v"), periods.VOLUME_SCALE).alias(
+            f"avg_volume{suffix}"),
+        mean_from_units(F.col("_sc_p"), F.col("_nc_p"), periods.PRICE_SCALE).alias(
+            f"avg_last_price{suffix}"))
 
 
 def current_period_avg(spark: SparkSession, data_dir: str, as_of: dt.datetime | int | None = None,
@@ -272,8 +272,9 @@ PERIOD_JOIN_SQL = PERIOD_CHANGE_SQL
 
 def _means_sql(lo: int, hi: int, suffix: str) -> str:
     return f"""WITH {_LATEST}
-SELECT base, target, market_name, CAST(avg(volume) AS DOUBLE) AS avg_volume{suffix},
-       CAST(avg(last_price) AS DOUBLE) AS avg_last_price{suffix}
+SELECT base, target, market_name,
+       sum(CAST(volume * 100000000 AS HUGEINT)) / count(volume) / 1e8 AS avg_volume{suffix},
+       sum(CAST(last_price * 100000000 AS HUGEINT)) / count(last_price) / 1e8 AS avg_last_price{suffix}
 FROM ticks, params
 WHERE epoch_us("timestamp") >= params.t0 - {lo} AND epoch_us("timestamp") < params.t0 - {hi}
 GROUP BY ALL"""
