@@ -14,9 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Key ranges per source; each is sorted by a task of its own.
-KEY_RANGES = 4096
-
+from tickforge.operators.ordered import range_segments
 
 def n_words(text: Column) -> Column:
     """Runs of anything but ASCII white space; 0 for NULL."""
@@ -75,8 +73,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), max_
         [(name, sizes[name], targets[name]) for name in sizes],
         "_name string, source_size long, target double")
     same = F.col("source").eqNullSafe(F.col("_name"))
-    # Keys in ranges: a source's ranges are summed first, then each is sorted by itself.
-    rows = rows.withColumn("_range", F.floor(KEY_RANGES * (1 - F.exp(-F.col("_key")))))
+    # Even ranges of keys: a source's ranges are summed first, then each is sorted by itself.
+    rows = range_segments(rows, ["source", "_key", "doc_id"], seg_col="_range").checkpoint()
     ranges = rows.groupBy("source", "_range").agg(F.sum("size").alias("_sum"))
     before = ranges.select(
         F.col("source").alias("_source"), F.col("_range").alias("_at"),
