@@ -27,10 +27,11 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: Strings the token test looks at: long, with letters and digits.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Harmless forms: MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 digests, UUIDs, numbers,
-#: and names of words joined by hyphens, underscores or slashes.
+#: the alphabet, and short words or numbers joined by hyphens, underscores or slashes.
 KNOWN = re.compile(r"(?i:(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}"
                    r"|[0-9a-f]{128})|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9_+/=-]+"
-                   r"|(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?:[-_/](?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*")
+                   r"|(?i:abcdefghijklmnopqrstuvwxyz)"
+                   r"|(?:[A-Za-z]{1,4}|[0-9]{1,4})(?:[-_/](?:[A-Za-z]{1,4}|[0-9]{1,4}))*")
 #: How a text is split before subwords are looked up.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
