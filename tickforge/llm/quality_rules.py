@@ -155,15 +155,16 @@ def language_references(statistics: DataFrame, bins: int, column: str) -> DataFr
 
 
 def judge_documents(documents: DataFrame, min_words: int = 10, max_repeat_percent: int = 20,
-                    min_judged_words: int = 100, max_class_distance: float = 0.3,
-                    max_word_distance: float = 0.28,
+                    min_class_words: int = 30, max_class_distance: float = 0.3,
+                    min_common_words: int = 100, max_word_distance: float = 0.28,
                     common_words: Mapping[str, Sequence[str]] = COMMON_WORDS) -> DataFrame:
     """Statistics and verdict of every row: ``base_failed`` and ``kept``.
 
     A text fails the base rules with fewer than ``min_words`` words, or with
     more than ``max_repeat_percent`` of them in repeated five-word passages.
-    The divergence rule judges texts of ``min_judged_words`` or more, since
-    histograms of short texts are noise.  NULL and empty texts have no words
+    The divergence rule looks at the character classes of texts of
+    ``min_class_words`` or more, and at the common words of texts of
+    ``min_common_words`` or more, since histograms of short texts are noise.  NULL and empty texts have no words
     and fail.  A NULL language is a language of its own without common words.
     Repeated rows each get a row; further columns are ignored.
     """
@@ -183,9 +184,10 @@ def judge_documents(documents: DataFrame, min_words: int = 10, max_repeat_percen
               | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     class_distance = jensen_shannon(_shares(F.col("class_counts")), F.col("mean_class_counts"))
     word_distance = jensen_shannon(_shares(F.col("common_counts")), F.col("mean_common_counts"))
-    diverges = (F.col("n_words") >= min_judged_words) & (
-        (F.coalesce("class_distance", F.lit(0.0)) > max_class_distance)
-        | (F.coalesce("word_distance", F.lit(0.0)) > max_word_distance))
+    diverges = F.lit(False)
+    for least, distance, most in ((min_class_words, "class_distance", max_class_distance),
+                                  (min_common_words, "word_distance", max_word_distance)):
+        diverges = diverges | (F.col("n_words") >= least) & (F.coalesce(distance, F.lit(0.0)) > most)
     return (judged.withColumns({"class_distance": class_distance, "word_distance": word_distance,
                                 "base_failed": failed})
             .withColumn("kept", ~F.col("base_failed") & ~diverges)
