@@ -21,14 +21,46 @@ KEPT_FROM_RESPONSE = [
     "proxy-connection", "te", "trailer", "transfer-encoding", "upgrade"]
 
 
+def decode_plain(text: Column) -> Column:
+    """``text`` with escaped letters, digits and ``-._~`` written out, other escapes in upper case."""
+    def part(x: Column) -> Column:
+        char = F.char(F.conv(F.substring(x, 2, 2), 16, 10).cast("long"))
+        return F.when(~x.rlike("^%[0-9A-Fa-f]{2}$"), x).when(
+            char.rlike("^[A-Za-z0-9._~-]$"), char).otherwise(F.upper(x))
+
+    parts = F.regexp_extract_all(text, F.lit("(?s)%[0-9A-Fa-f]{2}|%|[^%]+"), F.lit(0))
+    return F.array_join(F.transform(parts, part), "")
+
+
+def without_dots(path: Column) -> Column:
+    """A path that starts with a slash, its ``.`` and ``..`` segments resolved."""
+    segments = F.split(F.substring(path, 2, 1 << 30), "/")
+    last = F.element_at(segments, -1).isin(".", "..")  # these end in a folder
+
+    def step(kept: Column, x: Column) -> Column:
+        return F.when(x == ".", kept).when(x == "..", F.slice(
+            kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))).otherwise(F.array_append(kept, x))
+
+    kept = F.aggregate(segments, F.array().cast("array<string>"), step)
+    return F.when(~path.contains("/."), path).otherwise(F.concat(
+        F.lit("/"), F.array_join(kept, "/"), F.when(last & (F.size(kept) > 0), "/").otherwise("")))
+
+
 def archived_url(url: Column) -> Column:
-    """A URL without scheme, default port and fragment, its host in lower case; NULL without ``://``."""
-    rest = F.regexp_extract(url, "(?s)^.*?://[^/?#]*([^#]*)", 1)
+    """A canonical URL without scheme, default port and fragment; NULL without ``://``.
+
+    The host is in lower case, needless escapes are decoded, and ``.`` and ``..``
+    in the path are resolved.
+    """
+    rest = decode_plain(F.regexp_extract(url, "(?s)^.*?://[^/?#]*([^#]*)", 1))
+    path = F.regexp_extract(rest, r"(?s)^([^?]*)", 1)
+    query = F.regexp_extract(rest, r"(?s)^[^?]*(.*)$", 1)
+    path = without_dots(F.when(path == "", "/").otherwise(path))
     scheme, host = F.lower(F.substring_index(url, "://", 1)), url_host(url)
     host = (F.when(scheme == "http", F.regexp_replace(host, ":(80)?$", ""))
             .when(scheme == "https", F.regexp_replace(host, ":(443)?$", "")).otherwise(host))
     return F.when(F.contains(url, F.lit("://")),
-                  F.concat(host, F.when(rest.startswith("/"), "").otherwise("/"), rest))
+                  F.concat(host, path, query))
 
 
 def plain_headers(headers: Column) -> Column:
