@@ -16,13 +16,19 @@ def test_stages_keep_columns_and_act(spark):
     rows = [(1, clean, "en", "a", len(clean)), (2, clean, "en", "a", len(clean)),
             (3, f"{clean[::-1]} password=made-up-secret-1", "en", "b", 0), (4, None, None, None, None),
             (5, "too short", "en", "a", 9), (1, clean, "en", "a", len(clean))]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    # Further columns may have the names of columns that the stages use.
+    further = ("id", "copies", "copy", "m", "kept", "text_", "component_id")
+    docs = spark.createDataFrame(
+        [(*r, *[7] * len(further)) for r in rows],
+        "doc_id long, text string, lang string, source string, n_chars long, "
+        + ", ".join(f"{c} int" for c in further))
     seen = []
     for name, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "").checkpoint()
         seen.append((name, sorted(r.doc_id for r in docs.collect())))
         if name != "packing":
-            assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+            assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", *further]
+            assert docs.select(*further).distinct().collect() == [(7,) * len(further)]
         if name == "secret scans":
             third = docs.where("doc_id = 3").first()
             assert "made-up" not in third.text and third.n_chars == len(third.text)
