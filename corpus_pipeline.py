@@ -15,8 +15,9 @@ from tickforge.session import run_dir
 
 
 def _marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is in ``marks`` (``id``), with its further columns."""
-    return docs.join(marks, F.col("doc_id").eqNullSafe(F.col("id"))).drop("id")
+    """Rows of ``docs`` whose id is in ``marks`` (``id``), as often as it is there."""
+    return docs.alias("d").join(marks.alias("m"), F.col("d.doc_id").eqNullSafe(F.col("m.id"))
+                                ).select("d.*")
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,9 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as many times as the mix of weighted sources takes it."""
     copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(
         F.max("copies").alias("copies")).where("copies > 0")
-    taken = _marked(docs, copies)
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
-        *docs.columns)
+    return _marked(docs, copies.select("id", F.explode(F.sequence(F.lit(1), F.col("copies")))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
