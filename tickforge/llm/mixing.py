@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickforge.operators.ordered import range_segments
 
+
 def n_words(text: Column) -> Column:
     """Runs of anything but ASCII white space; 0 for NULL."""
     return F.coalesce(F.size(F.regexp_extract_all(text, F.lit("([^ \\x09-\\x0D]+)"), F.lit(1))),
