@@ -58,6 +58,24 @@ def test_period_stream_counts_late_ticks(spark, scratch, order):
     assert out.exceptAll(closed).count() == 0
 
 
+def test_a_batch_reads_only_the_days_around_its_ticks(spark, scratch):
+    path = f"{scratch}/parts"
+
+    def add(batch_id, *days):
+        rows = _tick_rows(spark, [(dt.datetime(2024, 10, d, 12, m), "1") for d in days for m in (1, 6)])
+        return {r.as_of.day for r in period_stream.closed_stats(rows, batch_id, path).collect()}
+
+    assert add(0, 1, 4, 7) == {1, 4, 7} and add(1, 9) == {7, 9}
+    for day in ("01", "07"):  # made unreadable, so that reading them would fail
+        for file in glob.glob(f"{path}/*/*/day=2024-10-{day}/part-*"):
+            os.chmod(file, 0o600)
+            with open(file, "wb") as damaged:
+                damaged.write(b"no table")
+    assert add(2, 4, 10) == {4, 9, 10}
+    with pytest.raises(Exception, match="not a Parquet file|CANNOT_READ_FILE"):
+        add(3, 7)
+
+
 def test_streams_without_a_closed_period(spark, scratch):
     _tick_rows(spark, [(dt.datetime(2024, 10, 4, 12, 1), "1")]).write.parquet(f"{scratch}/ticks.parquet")
     stats = period_stream.run_period_change_stream(spark, scratch, out_dir=f"{scratch}/s")

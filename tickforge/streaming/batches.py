@@ -71,8 +71,9 @@ def add_batch(rows: DataFrame, batch_id: int, path: str,
      .parquet(f"{path}/place={place}"))
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """The rows of all batches; none if no batch has been added."""
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | str,
+                 before: int | None = None) -> DataFrame:
+    """The rows of all batches, or of those before batch ``before``; maybe none."""
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
-    return _read(spark, path, _current(spark, path), schema)
+    return _read(spark, path, _current(spark, path, before), schema)

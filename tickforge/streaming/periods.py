@@ -2,12 +2,13 @@
 
 Ticks may arrive in any order and late by any time, so no watermark may drop
 them.  Every micro-batch writes the sums of its ticks per series and period, a
-few rows each, marked with its batch id.  A period closes when a tick arrives
-that lies a delay past its end.  The batch then puts out the statistics of the
-periods that it closed, and again those of closed periods that its late ticks
-touch, from the sums of all batches so far.  Readers take each row from the
-last batch that put it out.  A retried batch replaces its own files, so a
-restart neither loses nor repeats rows.
+few rows each, marked with its batch id and partitioned by day, and the highest
+tick time so far.  A period closes when a tick arrives that lies a delay past its
+end.  The batch then puts out the statistics of the periods that it closed, and
+again those of closed periods that its late ticks touch, from the sums of the days
+around them, so its work does not grow with the history.  Readers take each row
+from the last batch that put it out.  A retried batch replaces its own files, so
+a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickforge.functions.grid import period_micros
+from tickforge.functions.grid import instant_literal, period_micros, utc_date
 from tickforge.operators.messages import DEFAULT_PREFIX, route_messages
 from tickforge.operators.periods import STAT_COLUMNS, period_parts, stats_from_parts
 from tickforge.schema import SERIES, TICK_SCHEMA
@@ -29,11 +30,11 @@ from tickforge.streaming.batches import add_batch, read_batches
 _SERIES_FIELDS = ", ".join(f"{k} string" for k in SERIES)
 PARTS_SCHEMA = (f"{_SERIES_FIELDS}, start timestamp, ticks long, "
                 + ", ".join(f"s_{m} struct<hi: decimal(38,0), lo: decimal(38,0)>, n_{m} long"
-                            for m in ("p", "v")) + ", last timestamp, batch_id long")
+                            for m in ("p", "v")) + ", last timestamp, batch_id long, day date")
 STATS_SCHEMA = (f"{_SERIES_FIELDS}, as_of timestamp, "
                 + ", ".join(f"{c} boolean" if c.endswith("_alert") else f"{c} double"
                             for c in STAT_COLUMNS if c != "as_of") + ", batch_id long")
-MESSAGE_SCHEMA = "as_of timestamp, topic string, key string, value string, batch_id long"
+MESSAGE_SCHEMA = f"as_of timestamp, {_SERIES_FIELDS}, topic string, key string, value string, batch_id long"
 
 
 def _delay_micros(delay) -> int:
@@ -44,29 +45,37 @@ def closed_stats(batch: DataFrame, batch_id: int, parts_path: str, period="5 min
                  delay="0 seconds", threshold=2) -> DataFrame:
     """Keep the sums of one micro-batch; the statistics that it closes or corrects."""
     spark, p, d = batch.sparkSession, period_micros(period), _delay_micros(delay)
-    own = period_parts(batch.where("timestamp is not null"), p)
-    add_batch(own.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, parts_path)
+    highest, latest = f"{parts_path}_last", F.max("last").alias("last")  # epoch microseconds
+    before = read_batches(spark, highest, "last long", batch_id).agg(latest).first()[0]
+    own = period_parts(batch.where("timestamp is not null"), p).withColumns(
+        {"batch_id": F.lit(batch_id).cast("long"), "day": utc_date("start")}).persist()
+    # The sums of a period count for its own end and the next one's.
+    around = F.array(*[utc_date(F.timestamp_micros(F.unix_micros("start") + k * p)) for k in (-1, 0, 1)])
+    seen = own.agg(F.max(F.unix_micros("last")).alias("last"),
+                   F.array_distinct(F.flatten(F.collect_set(around))).alias("days")).first()
+    add_batch(own, batch_id, parts_path, partition_by=["day"])
+    own.unpersist()
+    add_batch(spark.createDataFrame([(seen["last"],)], "last long"), batch_id, highest,
+              lambda rows: rows.agg(latest))
     parts = read_batches(spark, parts_path, PARTS_SCHEMA)
     new = F.col("batch_id") == batch_id
-    span = parts.agg(F.max(F.when(~new, F.unix_micros("last"))).alias("before"),
-                     F.max(F.unix_micros("last")).alias("now"),
-                     F.min(F.when(new, F.unix_micros("start"))).alias("first")).first()
-    if span["first"] is None:
+    if seen["last"] is None:
         return stats_from_parts(parts.where("false"), p, threshold=threshold)
-    closed_before = p if span["before"] is None else span["before"] - d
-    # Nothing before the batch's first period or the last closed one can change.
-    earliest = span["first"] if span["before"] is None else min(span["first"], closed_before - p)
-    recent = parts.where(F.col("start") >= F.timestamp_micros(F.lit(earliest - 2 * p)))
-    stats = stats_from_parts(recent, p, threshold=threshold).where(
-        F.unix_micros("as_of") <= span["now"] - d)
-    touched = parts.where(new).select(*[F.col(k).alias(f"_{k}") for k in SERIES], F.explode(F.array(
+    now = seen["last"] if before is None else max(before, seen["last"])
+    closed_before = p if before is None else before - d
+    needed = F.col("day").isin(seen["days"])
+    if before is not None:
+        needed = needed | (F.col("day") >= utc_date(instant_literal(closed_before - 2 * p)))
+    stats = stats_from_parts(parts.where(needed), p, threshold=threshold).where(
+        F.unix_micros("as_of") <= now - d)
+    touched = parts.where(new & F.col("day").isin(seen["days"])).select(*[F.col(k).alias(f"_{k}") for k in SERIES], F.explode(F.array(
         *[F.timestamp_micros(F.unix_micros("start") + k * p) for k in (1, 2)])).alias("_as_of")
     ).distinct().withColumn("_touched", F.lit(True))
     same = F.col("as_of") == F.col("_as_of")
     for k in SERIES:
         same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
     changed = F.coalesce("_touched", F.lit(False))
-    if span["before"] is None:
+    if before is None:
         return stats
     return (stats.join(touched, same, "left")
             .where(changed | (F.unix_micros("as_of") > closed_before))
@@ -129,8 +138,9 @@ def start_alert_stream(ticks: DataFrame, out_path: str, checkpoint: str,
     from tickforge.sources.topics import publish_stream_batch
 
     def publish(stats: DataFrame, batch_id: int) -> None:
-        publish_stream_batch(route_messages(stats, prefix, keep=("as_of",)), batch_id, out_path,
-                             brokers)
+        keep = ("as_of", *SERIES)
+        publish_stream_batch(route_messages(stats, prefix, keep=keep), batch_id, out_path, brokers,
+                             keep)
 
     return _start(ticks, f"{out_path}_parts", checkpoint, period, delay, 2, trigger, publish)
 
@@ -152,7 +162,7 @@ def read_message_files(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], MESSAGE_SCHEMA).drop("batch_id")
     rows = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    return _latest(rows, "as_of", "key").select("as_of", "topic", "key", "value")
+    return _latest(rows, "as_of", *SERIES).select("as_of", "topic", "key", "value")
 
 
 # Reference SQL (DuckDB): the 5-minute history restricted to periods that
