@@ -14,6 +14,8 @@ from tickforge.plans.alerts import alert_messages
 from tickforge.plans.candles import CANDLE_COLUMNS
 from tickforge.plans.ingest import ingest_responses
 from tickforge.schema import TICK_COLUMNS
+from tickforge.sources.poll_clock import due_polls
+from tickforge.streaming import polls
 
 NOW = "2025-03-05T12:00:00+00:00"
 
@@ -64,6 +66,29 @@ def test_recorded_polls_retry_skip_and_repeat(spark, scratch):
     assert failed == {(1, "b"): (0, None), (3, "a"): (0, None), (4, "a"): (6, 503)}
 
 
+def test_poll_stream_lands_each_recorded_answer_once(spark, scratch):
+    d, path = data_with(spark, scratch, [
+        (1, 1, "a", 429, None), (2, 1, "a", 200, "{}"), (3, 1, "a", 200, "{}"), (4, 1, "off", 200, "{}"),
+        (5, 3, "b", 200, "{"), (6, 3, "b", 502, "busy"), (7, 4, "a", 200, "{}")]), f"{scratch}/store"
+    expected = [(1, "a", 1, 429, None), (1, "a", 2, 200, "{}"), (3, "b", 1, 200, "{"),
+                (3, "b", 2, 502, "busy"), (4, "a", 1, 200, "{}")]
+    for last, n in ((1, 2), (3, 4), (None, 5), (None, 5)):  # stopped and restarted
+        got = polls.run_poll_stream(spark, d, path, last)
+        assert sorted(map(tuple, got.collect())) == expected[:n]
+
+
+def test_poll_stream_fetches_the_latest_due_poll(spark, scratch):
+    d, url = data_with(spark, scratch, []), "file://" + scratch + "/{coin}.json"
+    with open(os.path.join(scratch, "a.json"), "w") as fh:
+        fh.write(body("A", "USD"))
+    for last in (5, 8):
+        polls.start_poll_stream(due_polls(spark, first=5, last=last), d, f"{scratch}/store", url,
+                                retries=0).awaitTermination()
+    got = polls.read_answers(spark, f"{scratch}/store").collect()
+    assert sorted((r.poll_id, r.coin_id, r.attempt, r.status) for r in got) == [
+        (5, "a", 1, 200), (5, "b", 1, 404), (8, "a", 1, 200), (8, "b", 1, 404)]
+
+
 def test_live_polls_land_once(spark, scratch):
     d = data_with(spark, scratch, [])
     url = "file://" + scratch + "/{coin}.json"
@@ -80,8 +105,8 @@ def test_store_runs_in_parts_and_again(spark, scratch):
     d = sf_dir("sf0.01")
     responses = spark.read.parquet(f"{d}/ticker_responses.parquet")
     whole = spark_rows(store.market_store_run(spark, d, f"{scratch}/whole"))
-    polls = sorted(r[0] for r in responses.select("poll_id").distinct().collect())
-    for chosen in (polls[:1], polls[1:], polls):
+    numbers = sorted(r[0] for r in responses.select("poll_id").distinct().collect())
+    for chosen in (numbers[:1], numbers[1:], numbers):
         parts = store.market_store_run(spark, d, f"{scratch}/parts",
                                        responses.where(F.col("poll_id").isin(chosen)))
     assert spark_rows(parts.orderBy(*CANDLE_COLUMNS)) == spark_rows(

@@ -73,13 +73,27 @@ def add_polls(spark: SparkSession, responses: DataFrame, store: str) -> DataFram
     return ticks
 
 
+def enabled_coins(spark: SparkSession, data_dir: str) -> list[str]:
+    return [r[0] for r in read_coins(spark, data_dir).where("enabled").select("coin_id")
+            .distinct().orderBy("coin_id").collect()]
+
+
 def land(answers: DataFrame, store: str) -> None:
     """Keep the raw answers of polls that have not landed before."""
+    if "error" not in answers.columns:  # recorded ones
+        answers = answers.withColumn("error", F.lit(None).cast("string"))
     known = read_stored(answers.sparkSession, f"{store}/landing", LANDING_SCHEMA)
     replace_parts(answers.join(known.select("poll_id").distinct(), "poll_id", "left_anti"),
                   f"{store}/landing", "poll_id")
 
 
+def land_poll(spark: SparkSession, coins: list[str], poll_id: int, store: str, url_template: str,
+              retries: int, timeout: float, backoff: float) -> None:
+    """Fetch every coin for one poll and land the answers, unless the poll has landed."""
+    if not path_exists(spark, f"{store}/landing/poll_id={poll_id}"):
+        land(scan_ticker_api(spark, coins, poll_id, url_template, timeout, retries, backoff), store)
+
+
 def scheduled_ingest(spark: SparkSession, data_dir: str, store: str | None = None,
                      url_template: str | None = None, poll_id: int | None = None,
                      retries: int = 5, timeout: float = 10.0, backoff: float = 1.0) -> DataFrame:
@@ -94,17 +108,14 @@ def scheduled_ingest(spark: SparkSession, data_dir: str, store: str | None = Non
     leaves the store as it is.  Returns the ticks of these polls.
     """
     store = store or run_dir(spark, "store")
-    coins = [r[0] for r in read_coins(spark, data_dir).where("enabled").select("coin_id")
-             .distinct().orderBy("coin_id").collect()]
+    coins = enabled_coins(spark, data_dir)
     if url_template is None:
         responses = read_responses(spark, data_dir)
-        land(recorded_answers(responses, coins, retries).drop("attempt")
-             .withColumn("error", F.lit(None).cast("string")), store)
+        land(recorded_answers(responses, coins, retries), store)
         polls = responses.select("poll_id").distinct()
     else:
         poll = int(time.time() // 300) if poll_id is None else poll_id
-        if not path_exists(spark, f"{store}/landing/poll_id={poll}"):
-            land(scan_ticker_api(spark, coins, poll, url_template, timeout, retries, backoff), store)
+        land_poll(spark, coins, poll, store, url_template, retries, timeout, backoff)
         polls = spark.createDataFrame([(poll,)], "poll_id long")
     landed = read_stored(spark, f"{store}/landing", LANDING_SCHEMA).join(
         F.broadcast(polls) if url_template else polls, "poll_id", "left_semi")

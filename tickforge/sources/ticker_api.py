@@ -23,7 +23,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 FORMAT = "tickforge_ticker_api"
 DEFAULT_URL = "https://api.coingecko.com/api/v3/coins/{coin}/tickers"
 LANDING_SCHEMA = ("response_id bigint, poll_id bigint, coin_id string, status int, "
-                  "fetched_at timestamp, body string, error string")
+                  "fetched_at timestamp, body string, error string, attempt int")
 
 
 class CoinPartition(InputPartition):
@@ -91,7 +91,7 @@ class TickerApiReader(DataSourceReader):
             status, body, error = fetch(url, self.timeout)
             fetched_at = dt.datetime.now(dt.timezone.utc)
             rid = (self.poll_id << 20) | (partition.index << 4) | attempt
-            yield (rid, self.poll_id, partition.coin, status, fetched_at, body, error)
+            yield (rid, self.poll_id, partition.coin, status, fetched_at, body, error, attempt + 1)
             if succeeded(status, body) or attempt == self.retries:
                 return
             time.sleep(self.backoff * (2 ** attempt))
