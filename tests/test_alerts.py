@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import random
 from decimal import Decimal
 
 import pytest
@@ -186,3 +187,34 @@ def test_jobs_without_ticks_keep_their_columns(spark, scratch):
                          (feed.tick_dedupe, TICK_SCHEMA.names)):
         result = job(spark, scratch)
         assert (result.columns, result.count()) == (columns, 0)
+
+
+def test_late_alert_audit_equals_runs_over_what_had_arrived(spark, scratch):
+    # Made-up ticks of three series, many of which arrive late.
+    rng, rows = random.Random(5), []
+    for k in range(400):
+        minute = max(0, k // 14 - rng.choice((0, 0, 0, 7, 30)))
+        rows.append((k * 3, rng.choice("AB"), "USD", rng.choice(("x", None)),
+                     dt.datetime(2025, 1, 1, minute // 60, minute % 60, rng.randrange(60)),
+                     Decimal(rng.choice((100, 101, 103))), Decimal(rng.choice((5, 5, 6)))))
+    ticks = spark.createDataFrame(rows, "id long, base string, target string, market_name string, "
+                                  "timestamp timestamp, last_price decimal(20,8), volume decimal(30,8)")
+    for wait in (0, 120):
+        expected = set()
+        for step in range(1, 8):
+            as_of = dt.datetime(2025, 1, 1) + dt.timedelta(minutes=5 * step)
+            after = [r[0] for r in rows if r[4] >= as_of + dt.timedelta(seconds=wait)]
+            if not after:
+                continue
+            run, final = ({(r.base, r.market_name): r for r in periods.period_change(t, as_of).collect()}
+                          for t in (ticks.where(F.col("id") < min(after)), ticks))
+            for key, kind in ((k, kind) for k in run.keys() | final.keys() for kind in ("price", "volume")):
+                alerts = [key in s and s[key][f"{kind}_alert"] for s in (run, final)]
+                if any(alerts):
+                    verdict = "kept" if all(alerts) else "false" if alerts[0] else "missed"
+                    column = "percent_change_" + ("last_price" if kind == "price" else kind)
+                    expected.add((*key, as_of, kind, verdict,
+                                  *[s[key][column] if key in s else None for s in (run, final)]))
+        got = periods.late_alert_audit(ticks, wait=f"{wait} seconds").collect()
+        assert {(r.base, r.market_name, r.as_of, *r[4:]) for r in got} == expected and len(got) == len(expected)
+        assert {"kept", "missed"} <= {r.verdict for r in got}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from support import sf_dir, spark_rows
 from tickforge.operators.candles import candles
-from tickforge.plans import archive, store
+from tickforge.plans import archive, store, withdrawal
 from tickforge.plans.alerts import alert_messages
 from tickforge.plans.candles import CANDLE_COLUMNS
 from tickforge.plans.ingest import ingest_responses
@@ -159,3 +159,37 @@ def test_late_tick_follows_its_day_into_the_archive(spark, scratch):
      .write.mode("append").partitionBy("event_date").parquet(active))
     after = archive.tick_archive(spark, d, active, old)
     assert after.count() == n + 1 and after.where("id = -7").first().tier == "archive"
+
+
+@pytest.mark.parametrize("stop", ["never", "after copying", "after removing"])
+def test_withdrawal_moves_flagged_ticks_and_corrects_candles(spark, scratch, stop):
+    ticks = spark.read.parquet(f"{sf_dir('sf0.001')}/ticks.parquet")
+    day = F.to_date("timestamp")
+    days = [r[0] for r in ticks.select(day).distinct().orderBy(day).limit(2).collect()]
+    # Flags are made up: some ticks of the first day, all of the second.
+    flagged = (day == F.lit(days[1])) | (day == F.lit(days[0])) & (F.col("id") % 3 == 0)
+    ticks = ticks.withColumn("is_anomaly", F.when(flagged, True).when(F.col("id") % 2 == 0, False))
+    ticks.write.parquet(f"{scratch}/ticks.parquet")
+    path = f"{scratch}/store"
+    if stop != "never":
+        store.begin_with_history(spark, ticks, path)
+        store.refresh_candles(spark, path, ticks)
+        withdrawal.copy_flagged(spark, path)
+        if stop == "after removing":
+            withdrawal.remove_flagged(spark, path)
+    seen = []
+    for _ in range(2):
+        rows = withdrawal.anomaly_withdrawal(spark, scratch, path)
+        seen.append(sorted(map(str, spark_rows(rows))))
+    assert seen[0] == seen[1]
+    gone = ticks.where("is_anomaly")
+    clean = ticks.where("not coalesce(is_anomaly, false)")
+    for table, expected in (("ticks", clean), ("withdrawn", gone)):
+        now = store.read_stored(spark, f"{path}/{table}", store.STORED_TICKS).select(*ticks.columns)
+        assert sorted(map(str, spark_rows(now))) == sorted(map(str, spark_rows(expected)))
+    kept = spark.read.parquet(f"{path}/candles").select(*CANDLE_COLUMNS)
+    assert sorted(map(str, spark_rows(kept))) == sorted(map(str, spark_rows(candles(clean))))
+    result = rows.collect()
+    assert sum(r.withdrawn for r in result) == gone.count() and any(r.close_price is None for r in result)
+    before = {tuple(r[:4]): r for r in candles(ticks).collect()}
+    assert all(r.old_close_price == before[tuple(r[:4])].close_price for r in result)

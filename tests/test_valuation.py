@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, duck, sf_dir
 from tickforge.operators.asof import asof_join
 from tickforge.operators.valuation import fair_prices
-from tickforge.plans.market import USD_CONVERSION_CHECK_SQL, usd_conversion_check
+from tickforge.plans.market import (COIN_TURNOVER_DAILY_SQL, USD_CONVERSION_CHECK_SQL,
+                                    coin_turnover_daily, usd_conversion_check)
 from tickforge.plans.model import fair_price_model
 
 
@@ -45,6 +46,12 @@ def test_usd_conversion_check_matches_sql(spark, sf):
     assert assert_same_rows(usd_conversion_check(spark, d), duck(d), USD_CONVERSION_CHECK_SQL) > 0
 
 
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+def test_coin_turnover_matches_sql(spark, sf):
+    d = sf_dir(sf)
+    assert assert_same_rows(coin_turnover_daily(spark, d), duck(d), COIN_TURNOVER_DAILY_SQL) > 0
+
+
 def test_fair_prices_halve_the_error_of_last_prices(spark):
     d = sf_dir("sf0.1")
     got = fair_price_model(spark, d).toPandas().set_index("id").fair_price.astype(float)

@@ -54,6 +54,20 @@ def top_series_by_volume(ticks: DataFrame, top: int = 10) -> DataFrame:
             .select("day", "rank", *SERIES, "volume_usd"))
 
 
+def coin_turnover_daily(ticks: DataFrame) -> DataFrame:
+    """What was traded of each coin per UTC day, in USD.
+
+    A tick's volume covers the 24 hours before it, so only the last one of each
+    series and day counts, under the coin that it names.
+    """
+    known = ticks.where("coin_id is not null and converted_volume_usd is not null")
+    last = known.groupBy(*SERIES, utc_date("timestamp").alias("day")).agg(
+        *[F.max_by(c, order_key()).alias(c) for c in ("coin_id", "converted_volume_usd")])
+    return last.groupBy("coin_id", "day").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.sum("converted_volume_usd").cast("decimal(38,8)").alias("turnover_usd"))
+
+
 def market_share_daily(ticks: DataFrame) -> DataFrame:
     """Each market's share of a base asset's daily USD volume."""
     per = (ticks.where(F.col("market_identifier").isNotNull())

@@ -112,13 +112,15 @@ def period_parts(ticks: DataFrame, period_us: int, keys: Sequence[str] = SERIES)
 
 
 def stats_from_parts(parts: DataFrame, period_us: int, keys: Sequence[str] = SERIES,
-                     threshold=2) -> DataFrame:
+                     threshold=2, roles: Column | None = None) -> DataFrame:
     """Statistics at every grid instant whose current period holds a tick.
 
     Each part counts twice: as current for the end of its period, as baseline
     for the end of the next.  Several parts of one series and period add up.
+    ``roles`` may leave a part out as current (true) or as baseline (false).
     """
-    role = F.explode(F.array(F.lit(True), F.lit(False))).alias("_is_cur")
+    both = F.array(F.lit(True), F.lit(False))
+    role = F.explode(both if roles is None else roles).alias("_is_cur")
     later = F.when(F.col("_is_cur"), F.lit(period_us)).otherwise(F.lit(2 * period_us))
     tagged = parts.select("*", role).withColumn(
         "as_of", F.timestamp_micros(F.unix_micros("start") + later))
@@ -138,6 +140,52 @@ def period_change_history(ticks: DataFrame, period="5 minutes",
     return stats_from_parts(period_parts(ticks, p, keys), p, keys, threshold)
 
 
+def late_alert_audit(ticks: DataFrame, period="5 minutes", wait="0 seconds", threshold=2,
+                     keys: Sequence[str] = SERIES) -> DataFrame:
+    """Alerts of runs on time against those over all ticks: kept, missed or false.
+
+    Ticks arrive in the order of their ids.  The run for ``as_of`` starts when the
+    first tick from ``as_of + wait`` on arrives, and sees the ticks before that one.
+    Each tick is thus seen by the run that has it as current and the one that has
+    it as baseline, by the latter only, or by none; sums are kept apart accordingly.
+    """
+    p, w = period_micros(period), 0 if str(wait).startswith("0") else period_micros(wait)
+    ticks = ticks.where("timestamp is not null")
+    start, slot = bucket_start_micros("timestamp", p), bucket_start_micros(
+        F.timestamp_micros(F.unix_micros("timestamp") - w), p)
+    wanted = ticks.select(start.alias("start")).distinct().select(
+        "start", F.explode(F.array(F.col("start") + p, F.col("start") + 2 * p)).alias("as_of"))
+    # The lowest id from each instant on, in one window over a row or two per period.
+    firsts = ticks.groupBy(slot.alias("as_of")).agg(F.min("id").alias("first"))
+    cuts = (firsts.unionByName(wanted.select("as_of"), allowMissingColumns=True)
+            .groupBy("as_of").agg(F.min("first").alias("first"))
+            .select("as_of", F.min("first").over(Window.orderBy(F.col("as_of").desc())).alias("cut")))
+    by_start = wanted.join(cuts, "as_of").groupBy("start").agg(
+        F.min_by("cut", "as_of").alias("as_current"), F.max_by("cut", "as_of").alias("as_baseline"))
+    seen = F.filter(F.array(F.when(F.col("id") < F.col("as_current"), F.lit(True)),
+                            F.when(F.col("id") < F.col("as_baseline"), F.lit(False))), F.isnotnull)
+    tagged = ticks.withColumn("start", start).join(by_start, "start").withColumn("_seen", seen).drop(
+        "start")
+    parts = period_parts(tagged, p, [*keys, "_seen"])
+    last = ticks.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    tables = []
+    for name, stats in (("run", stats_from_parts(parts, p, keys, threshold, F.col("_seen"))),
+                        ("final", stats_from_parts(parts, p, keys, threshold))):
+        kinds = F.explode(F.array(*[F.struct(
+            F.lit(kind).alias("kind"), F.col(f"{kind}_alert").alias(f"{name}_alert"),
+            F.col(f"percent_change_{column}").alias(f"{name}_change"))
+            for kind, column in (("price", "last_price"), ("volume", "volume"))]))
+        tables.append(stats.where(F.unix_micros("as_of") <= F.lit((last or 0) - w)).select(
+            *keys, "as_of", kinds.alias("k")).select(*keys, "as_of", "k.*"))
+    both = tables[0].unionByName(tables[1], allowMissingColumns=True).groupBy(*keys, "as_of", "kind").agg(
+        *[F.coalesce(F.max(f"{x}_alert"), F.lit(False)).alias(f"{x}_alert") for x in ("run", "final")],
+        *[F.max(f"{x}_change").alias(f"{x}_change") for x in ("run", "final")])
+    verdict = (F.when(F.col("run_alert") & F.col("final_alert"), "kept")
+               .when(F.col("final_alert"), "missed").otherwise("false"))
+    return both.where("run_alert or final_alert").select(
+        *keys, "as_of", "kind", verdict.alias("verdict"), "run_change", "final_change")
+
+
 def trailing_avg(ticks: DataFrame, as_of: dt.datetime | int, period="5 minutes",
                  keys: Sequence[str] = SERIES) -> DataFrame:
     """Means per series over ticks at or after ``as_of - P``, with no upper bound."""

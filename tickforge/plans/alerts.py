@@ -97,6 +97,12 @@ def alert_counts_daily(spark: SparkSession, data_dir: str, period=FIVE_MINUTES,
     return periods.alert_counts_daily(stats, period)
 
 
+def late_alert_audit(spark: SparkSession, data_dir: str, period=FIVE_MINUTES, wait="0 seconds",
+                     threshold=2) -> DataFrame:
+    """Alerts that runs on time missed or raised wrongly because ticks arrived late."""
+    return periods.late_alert_audit(_stat_ticks(spark, data_dir), period, wait, threshold)
+
+
 def alert_episodes(spark: SparkSession, data_dir: str, period=FIVE_MINUTES,
                    threshold=2) -> DataFrame:
     """Runs of alerts in consecutive periods, one row per run."""

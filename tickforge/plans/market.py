@@ -72,6 +72,11 @@ def vwap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.vwap_daily(read_ticks(spark, data_dir))
 
 
+def coin_turnover_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was traded of each coin per day, from the last 24-hour volume of every series."""
+    return market.coin_turnover_daily(read_ticks(spark, data_dir))
+
+
 def usd_conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's USD price of each tick quoted in a coin, against that coin's own USD price."""
     return valuation.usd_conversion_check(read_ticks(spark, data_dir))
@@ -284,3 +289,11 @@ rated AS (SELECT t.id, rate_id, rate_usd,
 SELECT id, rate_id, rate_usd, rate_age_seconds, expected_usd,
        CAST(converted_last_usd AS DOUBLE) / nullif(expected_usd, 0) AS usd_ratio
 FROM rated"""
+# Turnover per coin and day from the last volume of each series.
+COIN_TURNOVER_DAILY_SQL = """
+SELECT coin_id, day, count(*) AS series, CAST(sum(converted_volume_usd) AS DECIMAL(38,8)) AS turnover_usd
+FROM (SELECT *, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day FROM ticks
+      WHERE coin_id IS NOT NULL AND converted_volume_usd IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY base, target, market_name, day
+                                 ORDER BY "timestamp" DESC, id DESC) = 1)
+GROUP BY ALL"""
