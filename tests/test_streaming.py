@@ -167,6 +167,15 @@ def test_late_tick_steps(spark, scratch):
         assert rounded[0] == rounded[1], i
 
 
+def test_alert_stream_tells_a_missing_market_from_one_named_none(spark, scratch):
+    ticks = _tick_rows(spark, [(dt.datetime(2024, 10, 4, 12, m), "1") for m in (1, 9)])
+    both = ticks.withColumn("market_name", F.lit(None).cast("string")).unionByName(
+        ticks.withColumn("market_name", F.lit("None")))
+    both.coalesce(1).write.parquet(f"{scratch}/ticks.parquet")
+    got = period_stream.run_alert_stream(spark, scratch, out_dir=f"{scratch}/o").collect()
+    assert len(got) == 2 and len({r.key for r in got}) == 1
+
+
 def test_alert_stream_messages(spark, scratch):
     d = sf_dir("sf0.01")
     msgs = period_stream.run_alert_stream(spark, d, out_dir=f"{scratch}/a")
