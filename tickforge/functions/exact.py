@@ -77,8 +77,7 @@ def threshold_ratio(threshold) -> tuple[int, int]:
 def products(sc: Column, nc: Column, sp: Column, np_: Column, threshold=2) -> dict[str, Column]:
     """What the comparisons below are made of: named high and low parts of exact products.
 
-    Kept as columns of their own, they are planned and computed once.  ``now`` lies
-    past ``above`` or ``below`` where the mean moved by the threshold.
+    ``now`` lies past ``above`` or ``below`` where the mean moved by the threshold.
     """
     tn, td = threshold_ratio(threshold)
     pairs = {"cur": _times(sc, np_), "prev": _times(sp, nc), "now": _times(sc, np_ * F.lit(100 * td)),

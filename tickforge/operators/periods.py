@@ -64,21 +64,16 @@ def finish_stats(agg: DataFrame, keys: Sequence[str], threshold=2) -> DataFrame:
     for k in keys:
         keys_known = keys_known & F.col(k).isNotNull()
 
-    made = {}
-    for name in ("p", "v"):
-        sums = [F.col(f"_{x}_{name}") for x in ("sc", "nc", "sp", "np")]
-        made |= {f"_{name}_{part}": x for part, x in products(*sums, threshold).items()}
-
     def measure(name, scale):
-        sc, nc, np_ = F.col(f"_sc_{name}"), F.col(f"_nc_{name}"), F.col(f"_np_{name}")
-        of = {x.removeprefix(f"_{name}_"): F.col(x) for x in made if x.startswith(f"_{name}_")}
+        sc, nc, sp, np_ = (F.col(f"_{x}_{name}") for x in ("sc", "nc", "sp", "np"))
+        of = products(sc, nc, sp, np_, threshold)
         baseline = keys_known & (np_ > 0)
         return (mean_from_units(sc, nc, scale), percent_change(of, nc, baseline),
                 change_alert(of, nc, baseline))
 
     avg_p, pc_p, alert_p = measure("p", PRICE_SCALE)
     avg_v, pc_v, alert_v = measure("v", VOLUME_SCALE)
-    return (agg.where(F.col("_cur_ticks") > 0).withColumns(made)
+    return (agg.where(F.col("_cur_ticks") > 0)
             .select(*keys, "as_of",
                     avg_v.alias("avg_volume"), avg_p.alias("avg_last_price"),
                     pc_v.alias("percent_change_volume"),
