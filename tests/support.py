@@ -121,3 +121,15 @@ def assert_same_rows(df: DataFrame, con, sql: str, rel: float = 1e-9) -> int:
         for i, (a, b) in enumerate(zip(g, e)):
             assert _close(a, b, rel), (names[i], g, e)
     return len(got)
+
+
+def with_large_ids(sf: str, folder: str) -> str:
+    """A copy of the tables in which responses and polls but the first have ids far apart."""
+    con = duck(sf_dir(sf))
+    for t in TABLES:
+        rows = f"SELECT * FROM {t}"
+        if t == "ticker_responses":
+            far = f"CASE WHEN poll_id > 1 THEN poll_id * {10 ** 16} ELSE 0 END"
+            rows = f"SELECT * REPLACE (response_id + {far} AS response_id, poll_id + {far} AS poll_id) FROM {t}"
+        con.execute(f"COPY ({rows}) TO '{folder}/{t}.parquet' (FORMAT parquet)")
+    return folder

@@ -167,3 +167,10 @@ def test_relational_table_does_not_cap_urls():
     from tickforge.sources.jdbc import tick_table_ddl
 
     assert "trade_url TEXT" in tick_table_ddl("ticks")
+
+
+def test_reject_report_takes_any_response_id(spark, scratch):
+    from support import assert_same_rows, duck, with_large_ids
+
+    d = with_large_ids("sf0.01", scratch)
+    assert assert_same_rows(plan.ingest_reject_report(spark, d), duck(d), plan.INGEST_REJECT_REPORT_SQL) > 0
