@@ -174,3 +174,29 @@ def test_reject_report_takes_any_response_id(spark, scratch):
 
     d = with_large_ids("sf0.01", scratch)
     assert assert_same_rows(plan.ingest_reject_report(spark, d), duck(d), plan.INGEST_REJECT_REPORT_SQL) > 0
+
+
+def test_ingest_takes_any_response_id(spark, scratch):
+    from support import assert_same_rows, duck, with_large_ids
+
+    d, paths = with_large_ids("sf0.01", scratch), [f"{scratch}/{x}" for x in "tqs"]
+    out = plan.ingest_responses(spark, d, *paths)
+    n = assert_same_rows(out, duck(d), plan.INGEST_RESPONSES_SQL)
+    assert n == out.select("id").distinct().count() > 0
+    # Responses that come later get ids of their own; repeated ones keep theirs.
+    later = plan.read_responses(spark, d).withColumns(
+        {c: F.col(c) + F.lit(10 ** 17) for c in ("response_id", "poll_id")})
+    for _ in range(2):
+        plan.run_ingest(spark, later, "poll", *paths)
+    stored = plan.accepted_ticks_from_table(spark, paths[0])
+    assert stored.count() == 3 * n and stored.select("id").distinct().count() == 2 * n
+
+
+def test_long_response_takes_several_numbers(spark):
+    rows = [(r, p) for r in (3, -(1 << 60), 1 << 60) for p in (0, 1, (1 << 19) - 1, 1 << 19, 1 << 20, 1 << 21)]
+    elements = spark.createDataFrame(rows, "response_id long, ticker_pos int")
+    stored = spark.createDataFrame([], "response_id long, ticker_pos int, id long")
+    got = {(r.response_id, r.ticker_pos): r.id for r in ops.with_tick_ids(elements, stored).collect()}
+    assert len(set(got.values())) == len(rows) and got[3, 1] == (3 << 20) + 1
+    assert sorted(p for r, p in got if r == 1 << 60) == sorted(
+        (p for r, p in got if r == 1 << 60), key=lambda p: got[1 << 60, p])
