@@ -200,3 +200,10 @@ def test_long_response_takes_several_numbers(spark):
     assert len(set(got.values())) == len(rows) and got[3, 1] == (3 << 20) + 1
     assert sorted(p for r, p in got if r == 1 << 60) == sorted(
         (p for r, p in got if r == 1 << 60), key=lambda p: got[1 << 60, p])
+
+
+def test_row_mode_takes_any_response_id(spark, scratch):
+    from support import assert_same_rows, duck, with_large_ids
+
+    d = with_large_ids("sf0.01", scratch)
+    assert assert_same_rows(plan.ingest_row_mode(spark, d), duck(d), plan.INGEST_ROW_MODE_SQL) > 0
