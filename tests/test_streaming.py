@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from support import assert_same_rows, duck, sf_dir
+from support import assert_same_rows, duck, sf_dir, with_large_ids
 from tickforge.operators import periods
 from tickforge.operators.candles import candles
 from tickforge.operators.quality import dedupe_snapshots
@@ -255,3 +255,12 @@ def test_ingest_stream_folders_do_not_grow_with_polls(spark, scratch):
     ingest_stream.run_ingest_stream(spark, sf_dir("sf0.01"), out_dir=f"{scratch}/i")
     days = glob.glob(f"{scratch}/i/ticks/place=*/batches=*/*")
     assert days and all(os.path.basename(x).startswith("event_date=") for x in days)
+
+
+def test_ingest_stream_takes_any_response_id(spark, scratch):
+    d = with_large_ids("sf0.01", scratch)
+    split_table(read_responses(spark, d), f"{scratch}/split", "ticker_responses", 3)
+    out = ingest_stream.run_ingest_stream(spark, f"{scratch}/split", f"{scratch}/i", max_files_per_trigger=1)
+    want = ingest_plan.ingest_responses(spark, d)
+    assert out.count() == want.count() == out.select("id").distinct().count() > 0
+    assert out.drop("id").exceptAll(want.drop("id")).count() == 0

@@ -35,11 +35,11 @@ DEFECT_SCHEMA = T.StructType([*_PLACE, T.StructField("reasons", T.ArrayType(T.St
 
 def ingest_batch(batch: DataFrame, batch_id: int, base: str) -> None:
     add_batch(ops.failed_fetches(batch), batch_id, f"{base}/fetch_status")
-    elements = ops.explode_tickers(batch).withColumn(
-        "id", ops.tick_id(F.col("response_id"), F.col("ticker_pos")))
-    typed = ops.typed_with_reasons(
-        elements, ("poll_id", "response_id", "ticker_pos", "id")).persist()
+    parsed = ops.typed_with_reasons(
+        ops.explode_tickers(batch), ("poll_id", "response_id", "ticker_pos")).persist()
     try:
+        typed = ops.with_tick_ids(
+            parsed, read_batches(batch.sparkSession, f"{base}/ticks", TABLE_SCHEMA, batch_id))
         clean = F.size("reasons") == 0
         # Defects first: no reader may see the ticks of a poll that this batch rejects.
         add_batch(typed.where(~clean).select(*DEFECT_SCHEMA.fieldNames()), batch_id,
@@ -48,7 +48,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, base: str) -> None:
                   .select(*TABLE_SCHEMA.fieldNames()), batch_id, f"{base}/ticks",
                   partition_by=["event_date"])
     finally:
-        typed.unpersist()
+        parsed.unpersist()
 
 
 def start_ingest_stream(responses: DataFrame, base: str, trigger=None) -> StreamingQuery:
