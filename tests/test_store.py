@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from support import sf_dir, spark_rows
+from support import sf_dir, spark_rows, with_large_ids
 from tickforge.operators.candles import candles
 from tickforge.plans import archive, store, withdrawal
 from tickforge.plans.alerts import alert_messages
@@ -193,3 +193,12 @@ def test_withdrawal_moves_flagged_ticks_and_corrects_candles(spark, scratch, sto
     assert sum(r.withdrawn for r in result) == gone.count() and any(r.close_price is None for r in result)
     before = {tuple(r[:4]): r for r in candles(ticks).collect()}
     assert all(r.old_close_price == before[tuple(r[:4])].close_price for r in result)
+
+
+def test_store_run_takes_any_response_id(spark, scratch):
+    d = with_large_ids("sf0.01", scratch)
+    want = spark_rows(store.market_store_run(spark, sf_dir("sf0.01"), f"{scratch}/plain"))
+    responses = spark.read.parquet(f"{d}/ticker_responses.parquet")
+    for part in ("poll_id < 2", "poll_id > 2", "true"):
+        got = store.market_store_run(spark, d, f"{scratch}/store", responses.where(part))
+    assert sorted(map(str, spark_rows(got))) == sorted(map(str, want))

@@ -65,8 +65,11 @@ def add_polls(spark: SparkSession, responses: DataFrame, store: str) -> DataFram
     first = 0
     if path_exists(spark, f"{store}/first_id/_SUCCESS"):
         first = spark.read.parquet(f"{store}/first_id").first()["first_id"]
+    stored, withdrawn = (read_stored(spark, f"{store}/{table}", STORED_TICKS).where("response_id is not null")
+                         .select("response_id", "ticker_pos", (F.col("id") - first).alias("id"))
+                         for table in ("ticks", "withdrawn"))
     accepted, rejects = ops.ingest(responses.withColumnRenamed("coin_id", "polled_coin"), "poll",
-                                   keep=("polled_coin",))
+                                   keep=("polled_coin",), stored=stored.unionByName(withdrawn))
     ticks = accepted.withColumns({"id": F.col("id") + first, "event_date": utc_date("timestamp")})
     replace_parts(ticks.select(*STORED_TICKS.names), f"{store}/ticks", "event_date", "poll_id")
     replace_parts(rejects, f"{store}/quarantine", "poll_id")
