@@ -195,6 +195,17 @@ def test_withdrawal_moves_flagged_ticks_and_corrects_candles(spark, scratch, sto
     assert all(r.old_close_price == before[tuple(r[:4])].close_price for r in result)
 
 
+def test_scheduled_ingest_takes_any_response_id(spark, scratch):
+    d, seen = with_large_ids("sf0.01", scratch), []
+    for _ in range(2):
+        got = store.scheduled_ingest(spark, d, f"{scratch}/store")
+        assert got.count() == got.select("id").distinct().count() > 0
+        seen.append(stored(spark, f"{scratch}/store/ticks"))
+    assert seen[0] == seen[1]
+    plain = store.scheduled_ingest(spark, sf_dir("sf0.01"), f"{scratch}/plain").drop("id", "poll_id")
+    assert got.count() == plain.count() and got.select(plain.columns).exceptAll(plain).count() == 0
+
+
 def test_store_run_takes_any_response_id(spark, scratch):
     d = with_large_ids("sf0.01", scratch)
     want = spark_rows(store.market_store_run(spark, sf_dir("sf0.01"), f"{scratch}/plain"))
