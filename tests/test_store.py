@@ -213,3 +213,10 @@ def test_store_run_takes_any_response_id(spark, scratch):
     for part in ("poll_id < 2", "poll_id > 2", "true"):
         got = store.market_store_run(spark, d, f"{scratch}/store", responses.where(part))
     assert sorted(map(str, spark_rows(got))) == sorted(map(str, want))
+
+
+def test_poll_stream_takes_polls_far_apart(spark, scratch):
+    far = 10 ** 16
+    d = data_with(spark, scratch, [(1, 1, "a", 200, "{}"), (2, far, "b", 200, "{}"), (3, 9 * far, "a", 502, None)])
+    got = polls.run_poll_stream(spark, d, f"{scratch}/store").collect()
+    assert sorted((r.poll_id, r.coin_id) for r in got) == [(1, "a"), (far, "b"), (9 * far, "a")]

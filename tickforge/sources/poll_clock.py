@@ -1,4 +1,4 @@
-"""Due polls as a streaming source: one row per poll number, each of them once.
+"""Due polls as a streaming source: ranges of poll numbers, each number in one of them.
 
 Polls are numbered by the time they are due, in intervals since 1970.  Spark keeps
 the last number taken in the query's checkpoint, so a restarted query goes on with
@@ -43,8 +43,7 @@ class PollClockReader(DataSourceStreamReader):
         return [DuePolls(start["poll"], end["poll"])] if end["poll"] > start["poll"] else []
 
     def read(self, partition: DuePolls) -> Iterator[tuple]:
-        for poll in range(partition.after + 1, partition.last + 1):
-            yield (poll,)
+        yield (partition.after + 1, partition.last)
 
 
 class PollClock(DataSource):
@@ -53,7 +52,7 @@ class PollClock(DataSource):
         return FORMAT
 
     def schema(self) -> str:
-        return "poll_id bigint"
+        return "first_poll bigint, last_poll bigint"
 
     def streamReader(self, schema) -> PollClockReader:
         return PollClockReader(self.options)
@@ -61,7 +60,10 @@ class PollClock(DataSource):
 
 def due_polls(spark: SparkSession, interval_seconds: float = 300, first: int | None = None,
               last: int | None = None) -> DataFrame:
-    """A stream of poll numbers from ``first`` (default: now) to ``last`` (default: on and on)."""
+    """A stream of the polls from ``first`` (default: now) to ``last`` (default: on and on).
+
+    Its rows are ranges (``first_poll``, ``last_poll``), so numbers may lie far apart.
+    """
     from tickforge.session import ship_by_value
 
     ship_by_value(__name__)

@@ -17,7 +17,7 @@ from tickforge.sources.ticker_api import LANDING_SCHEMA
 def start_poll_stream(polls: DataFrame, data_dir: str, store: str, url_template: str | None = None,
                       retries: int = 5, timeout: float = 10.0, backoff: float = 1.0,
                       trigger=None) -> StreamingQuery:
-    """Land the answers of each poll in ``polls`` (a stream of ``poll_id``) in the store.
+    """Land the answers of each poll in ``polls`` (a stream from ``due_polls``) in the store.
 
     With ``url_template``, every enabled coin is fetched there.  Polls missed while
     the stream was down cannot be made up for, so only the latest one due is
@@ -26,14 +26,15 @@ def start_poll_stream(polls: DataFrame, data_dir: str, store: str, url_template:
     """
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        first, last = batch.agg(F.min("first_poll"), F.max("last_poll")).first()
+        if last is None:
+            return
         coins = enabled_coins(spark, data_dir)
         if url_template is None:
-            asked = read_responses(spark, data_dir).join(batch, "poll_id", "left_semi")
+            asked = read_responses(spark, data_dir).where(F.col("poll_id").between(first, last))
             land(recorded_answers(asked, coins, retries), store)
-            return
-        latest = batch.agg(F.max("poll_id")).first()[0]
-        if latest is not None:
-            land_poll(spark, coins, latest, store, url_template, retries, timeout, backoff)
+        else:
+            land_poll(spark, coins, last, store, url_template, retries, timeout, backoff)
 
     writer = polls.writeStream.option("checkpointLocation", f"{store}/_polls").foreachBatch(each)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
