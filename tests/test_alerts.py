@@ -190,16 +190,17 @@ def test_jobs_without_ticks_keep_their_columns(spark, scratch):
 
 
 def test_late_alert_audit_equals_runs_over_what_had_arrived(spark, scratch):
-    # Made-up ticks of three series, many of which arrive late.
-    rng, rows = random.Random(5), []
-    for k in range(400):
-        minute = max(0, k // 14 - rng.choice((0, 0, 0, 7, 30)))
-        rows.append((k * 3, rng.choice("AB"), "USD", rng.choice(("x", None)),
-                     dt.datetime(2025, 1, 1, minute // 60, minute % 60, rng.randrange(60)),
-                     Decimal(rng.choice((100, 101, 103))), Decimal(rng.choice((5, 5, 6)))))
-    ticks = spark.createDataFrame(rows, "id long, base string, target string, market_name string, "
-                                  "timestamp timestamp, last_price decimal(20,8), volume decimal(30,8)")
-    for wait in (0, 120):
+    verdicts = {0: set(), 120: set()}
+    for seed, wait in ((5, 0), (5, 120), (8, 0), (8, 120)):
+        # Made-up ticks of three series, many of which arrive late.
+        rng, rows = random.Random(seed), []
+        for k in range(400):
+            minute = max(0, k // 14 - rng.choice((0, 0, 0, 7, 30)))
+            rows.append((k * 3, rng.choice("AB"), "USD", rng.choice(("x", None)),
+                         dt.datetime(2025, 1, 1, minute // 60, minute % 60, rng.randrange(60)),
+                         Decimal(rng.choice((100, 101, 103))), Decimal(rng.choice((5, 5, 6)))))
+        ticks = spark.createDataFrame(rows, "id long, base string, target string, market_name string, "
+                                      "timestamp timestamp, last_price decimal(20,8), volume decimal(30,8)")
         expected = set()
         for step in range(1, 8):
             as_of = dt.datetime(2025, 1, 1) + dt.timedelta(minutes=5 * step)
@@ -217,4 +218,5 @@ def test_late_alert_audit_equals_runs_over_what_had_arrived(spark, scratch):
                                   *[s[key][column] if key in s else None for s in (run, final)]))
         got = periods.late_alert_audit(ticks, wait=f"{wait} seconds").collect()
         assert {(r.base, r.market_name, r.as_of, *r[4:]) for r in got} == expected and len(got) == len(expected)
-        assert {"kept", "missed"} <= {r.verdict for r in got}
+        verdicts[wait] |= {r.verdict for r in got}
+    assert all(v == {"kept", "missed", "false"} for v in verdicts.values())
